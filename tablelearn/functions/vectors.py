@@ -18,9 +18,8 @@ def invalid_reason(size: int, dense="dense", idx="idx", vals="vals", dim="dim")
     """
     d, i, v, n = F.col(dense), F.col(idx), F.col(vals), F.col(dim)
     sparse_any = i.isNotNull() | v.isNotNull()
-    positions_ok = F.forall(i, lambda p: (p >= 0) & (p < size)) & (
-        F.size(F.array_distinct(i)) == F.size(i)
-    )
+    in_range = F.coalesce(F.forall(i, lambda p: p.isNotNull() & (p >= 0) & (p < size)), F.lit(False))
+    positions_ok = in_range & (F.size(F.array_distinct(i)) == F.size(i))
     return (
         F.when(d.isNull() & i.isNull() & v.isNull(), F.lit("no_form"))
         .when(n != size, F.lit("dim"))
