@@ -41,11 +41,14 @@ def csv_rows(
     rows = rows.where(F.col("_text") != "")
     ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ")
     parsed = F.from_csv(F.col("_text"), ddl, {"sep": sep, "mode": "PERMISSIVE"})
-    out = rows.select(*keep, parsed.alias("_r"))
+    # `inline` expands the parsed struct through a Generate node. Filters on
+    # the parsed fields then stay above it instead of being pushed down with
+    # a copy of the parser per field reference, so each line is parsed once.
+    out = rows.select(*keep, parsed.alias("_r")).select(*keep, F.inline(F.array(F.col("_r"))))
     return out.select(
         *keep,
-        *[F.nullif(F.col(f"_r.{f.name}"), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string"
-          else F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields],
+        *[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string"
+          else F.col(f.name) for f in schema.fields],
     )
 
 
