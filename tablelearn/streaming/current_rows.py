@@ -1,28 +1,55 @@
 """Keep each observation's current row in streaming state and emit changes.
 
-`current_row_changes` groups a stream by key (obs_id) with
-applyInPandasWithState. The state of a key is its current row: the
-delivery with the greatest order value (ingested_at) seen so far. When a
-micro-batch brings a later delivery, the operator emits the old row with
-sign -1 and the new row with sign +1, so downstream counts can move an
-observation from one group to another when it is corrected. Exact
-re-deliveries and older deliveries change nothing and emit nothing.
-
-The Python step only compares a few values per key; every column it
-carries is computed by Spark before it, and all aggregation after it is
-done by Spark.
+`current_row_changes` groups a stream by key (obs_id) with Spark's
+`transformWithState`. The state of a key is its current row: the delivery
+with the greatest order value (ingested_at) seen so far. When a micro-batch
+brings a later delivery, the operator emits the old row with sign -1 and
+the new row with sign +1, so downstream counts can move an observation from
+one group to another when it is corrected. Exact re-deliveries and older
+deliveries change nothing and emit nothing.
+
+The state lives in the RocksDB state store, one small value per key, so it
+grows with the number of observations without holding them in memory. The
+Python step only compares a few values per key; every column it carries is
+computed by Spark before it, and all aggregation after it is done by Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+class CurrentRow(StatefulProcessor):
+    """Per key: keep the latest (ts, payload); emit -1/+1 rows when it changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", "ts long, payload string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        best = None
+        for r in rows:
+            if best is None or r.ts > best.ts:
+                best = r
+        if best is None:
+            return
+        old = self.current.get() if self.current.exists() else None
+        if old is not None and best.ts <= old[0]:
+            return
+        self.current.update((best.ts, best.payload))
+        if old is not None:
+            yield Row(k=key[0], sign=-1, payload=old[1])
+        yield Row(k=key[0], sign=1, payload=best.payload)
 
-STATE_SCHEMA = "ts long, payload string"
+    def close(self) -> None:
+        pass
 
 
 def current_row_changes(stream: DataFrame, key: str, order: Column, payload: dict[str, Column]) -> DataFrame:
@@ -30,6 +57,8 @@ def current_row_changes(stream: DataFrame, key: str, order: Column, payload: dic
 
     `payload` maps output names to expressions over the stream's rows. Values
     travel as strings (null kept) and should be cast back by the caller.
+    Start the query inside `state_store_session` so its checkpoint uses the
+    RocksDB state store.
     """
     names = list(payload)
     prepared = stream.select(
@@ -37,33 +66,28 @@ def current_row_changes(stream: DataFrame, key: str, order: Column, payload: dic
         order.cast("long").alias("ts"),
         F.to_json(F.struct(*[payload[n].cast("string").alias(n) for n in names])).alias("payload"),
     )
-    out_schema = "k long, sign int, payload string"
-
-    def step(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best_ts, best_payload = None, None
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            top = pdf["ts"].idxmax()
-            ts = int(pdf.at[top, "ts"])
-            if best_ts is None or ts > best_ts:
-                best_ts, best_payload = ts, pdf.at[top, "payload"]
-        if best_ts is None:
-            return
-        old_ts, old_payload = (state.get if state.exists else (None, None))
-        if old_ts is not None and best_ts <= old_ts:
-            return
-        state.update((best_ts, best_payload))
-        rows = []
-        if old_ts is not None:
-            rows.append((k[0], -1, old_payload))
-        rows.append((k[0], 1, best_payload))
-        yield pd.DataFrame(rows, columns=["k", "sign", "payload"])
-
-    changes = prepared.groupBy("k").applyInPandasWithState(
-        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    changes = prepared.groupBy("k").transformWithState(
+        CurrentRow(), "k long, sign int, payload string", "Append", "None"
     )
     schema = ", ".join(f"`{n}` string" for n in names)
     return changes.select(
         F.col("k").alias(key), "sign", F.from_json("payload", schema).alias("p")
     ).select(key, "sign", *[F.col(f"p.`{n}`").alias(n) for n in names])
+
+
+@contextmanager
+def state_store_session(spark: SparkSession):
+    """Start queries with the RocksDB state store, then restore the session setting.
+
+    A checkpoint records the provider it was created with, so restarts keep
+    using it whatever the session says later.
+    """
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER)
+        else:
+            spark.conf.set(PROVIDER, before)
