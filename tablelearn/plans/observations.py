@@ -72,28 +72,28 @@ def category_distinct_approx(spark: SparkSession, folder: str, rsd: float = 0.01
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: rows, distinct observations, exact re-deliveries and corrections.
 
-    One shuffle on obs_id. Within an observation, rows ordered by
-    (station_id, ingested_at) put copies next to each other: a row equal in
-    station and ingested_at to the previous one is a re-delivery; otherwise,
-    a later ingested_at than the observation's first is a correction.
+    Copies are first collapsed into (obs_id, ingested_at, station_id, copies)
+    by a partially aggregated count, so even one observation re-delivered
+    millions of times reaches the next step as one row per task. Per
+    observation, ordered by (station_id, ingested_at): the first pair at a
+    station counts the observation there, every pair later than the
+    observation's first delivery is a correction, and copies beyond the first
+    are re-deliveries.
     """
-    df = feed(spark, folder).select("obs_id", "station_id", "ingested_at")
+    pairs = feed(spark, folder).groupBy("obs_id", "ingested_at", "station_id").agg(F.count(F.lit(1)).alias("copies"))
     by_obs = Window.partitionBy("obs_id")
-    ordered = by_obs.orderBy("station_id", "ingested_at")
-    prev_station = F.lag("station_id").over(ordered)
-    prev_time = F.lag("ingested_at").over(ordered)
-    flagged = df.select(
-        "station_id",
+    prev_station = F.lag("station_id").over(by_obs.orderBy("station_id", "ingested_at"))
+    flagged = pairs.select(
+        "station_id", "copies",
         (prev_station.isNull() | (prev_station != F.col("station_id"))).alias("first_at_station"),
-        ((prev_station == F.col("station_id")) & (prev_time == F.col("ingested_at"))).alias("copy"),
         (F.col("ingested_at") > F.min("ingested_at").over(by_obs)).alias("later"),
     )
     one = F.lit(1)
     return flagged.groupBy("station_id").agg(
-        F.count(one).alias("n_rows"),
+        F.sum("copies").alias("n_rows"),
         F.count(F.when(F.col("first_at_station"), one)).alias("n_obs"),
-        F.count(F.when(F.coalesce(F.col("copy"), F.lit(False)), one)).alias("n_redelivered"),
-        F.count(F.when(~F.coalesce(F.col("copy"), F.lit(False)) & F.col("later"), one)).alias("n_corrections"),
+        (F.sum("copies") - F.count(one)).alias("n_redelivered"),
+        F.count(F.when(F.col("later"), one)).alias("n_corrections"),
     )
 
 

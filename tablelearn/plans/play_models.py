@@ -150,10 +150,9 @@ def staged_fit(spark: SparkSession, folder: str) -> DataFrame:
     with play_data(spark, folder) as data:
         t = data.train_combos()
         model = L.fit_category_classifier(t, L.decision_tree(), FEATURES, LABEL, weight=WEIGHT)
-        test = data.test_rows()
-        scored = model.score(test.select("obs_id", *FEATURES))
-        return scored.join(test.select("obs_id", LABEL), "obs_id").select(
-            "obs_id", LABEL, F.col("outputLabel").alias("output_label"))
+        # The truth rides along under another name, so the chain scores rows without a label.
+        test = data.test_rows().select("obs_id", *FEATURES, F.col(LABEL).alias("_truth"))
+        return model.score(test).select("obs_id", F.col("_truth").alias(LABEL), F.col("outputLabel").alias("output_label"))
 
 
 def scorable_rows(obs: DataFrame) -> DataFrame:

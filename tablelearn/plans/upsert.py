@@ -13,10 +13,11 @@ a half-written day is simply written again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import weather as W
+from tablelearn.operators.dedupe import latest_per_key
 from tablelearn.sources import batch_table as BT
 from tablelearn.sources.files import read_table
 from tablelearn.sources.workspace import new_folder
@@ -46,12 +47,12 @@ def apply_day_batches(spark: SparkSession, feed: DataFrame, table: str, max_days
     if not days:
         return done
     # Within a day, keep each obs_id's latest delivery; the day becomes one batch partition.
-    # Range partitioning on (day, obs_id) both serves the per-(day, obs_id) window
-    # (no second shuffle) and hands each task a contiguous run of days, so few
-    # files are written per day; a large day is still split over many tasks.
-    by_day = rows.repartitionByRange(DAY, "obs_id")
-    w = Window.partitionBy(DAY, "obs_id").orderBy(F.col("ingested_at").desc())
-    batch = (by_day.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    # The dedup plans a map-side limit before its shuffle, so copies of a hot
+    # observation collapse in every task. The deduplicated rows are then range
+    # partitioned on (day, obs_id) so each task writes a contiguous run of days
+    # (few files per day) while a large day is still split over many tasks.
+    latest = latest_per_key(rows.withColumn("_k", F.struct(DAY, "obs_id")), "_k", "ingested_at").drop("_k")
+    batch = (latest.repartitionByRange(DAY, "obs_id")
              .withColumn(BT.BATCH, F.col(DAY).cast("string")).drop(DAY))
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BT.BATCH).parquet(table))
