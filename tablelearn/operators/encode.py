@@ -98,3 +98,24 @@ def decode_checked(labels: list[str], col: str | Column) -> Column:
 def to_array(col: str) -> Column:
     """A vector column as array<double>, for output tables."""
     return vector_to_array(F.col(col), "float64")
+
+
+def index_categories(df: DataFrame, cols, suffix: str = "_index"):
+    """(df with `<col>_index` codes, the fitted StringIndexerModel), vocabularies learned on `df`."""
+    vocab = learn_vocabularies(df, cols)
+    model = category_indexer(vocab, cols, suffix=suffix)
+    return model.transform(df), model
+
+
+def index_label(df: DataFrame, col: str, output_col: str = "label"):
+    """(df with the label code, the label vocabulary in code order)."""
+    labels = learn_vocabularies(df, [col])[col]
+    return label_indexer(labels, col, output_col).transform(df), labels
+
+
+def assemble(df: DataFrame, cols, output_col: str = "features") -> DataFrame:
+    return assembler(cols, output_col).transform(df)
+
+
+def decode(df: DataFrame, labels: list[str], col: str = "prediction", output_col: str = "outputLabel") -> DataFrame:
+    return decoder(labels, col, output_col).transform(df)

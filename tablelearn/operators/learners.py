@@ -191,3 +191,13 @@ def fit_numeric(train: DataFrame, estimator, features, label: str):
     pipe = Pipeline(stages=[encode.assembler(features), estimator.copy(
         {estimator.labelCol: label, estimator.featuresCol: "features"})])
     return pipe.fit(train)
+
+
+def fit_pipeline(df: DataFrame, stages) -> PipelineModel:
+    """Fit stages in order as one PipelineModel."""
+    return Pipeline(stages=list(stages)).fit(df)
+
+
+def score(model, df: DataFrame) -> DataFrame:
+    """Apply a fitted model: adds prediction (and rawPrediction, probability for classifiers)."""
+    return model.transform(df)

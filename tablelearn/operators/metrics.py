@@ -118,3 +118,8 @@ def confusion(scored: DataFrame, truth: str, predicted: str, classes) -> DataFra
     return grid.join(
         F.broadcast(counts), (grid[truth] == counts["_t"]) & (grid[predicted] == counts["_p"]), "left"
     ).select(grid[truth], grid[predicted], F.coalesce(counts["count"], F.lit(0)).cast("bigint").alias("n"))
+
+
+def correlation(df: DataFrame, cols) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, as (col_a, col_b, corr)."""
+    return correlation_long(df, cols)

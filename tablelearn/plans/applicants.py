@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import split as S
-from tablelearn.operators import encode
+from tablelearn.operators import encode, prepare
 from tablelearn.operators import learners as L
 from tablelearn.operators import metrics as M
 from tablelearn.sources.files import read_table, write_table
@@ -61,7 +61,7 @@ def rejection_reason():
 
 def to_labeled(df: DataFrame, features=FEATURES, label: str = LABEL, keep=("applicant_id",)) -> DataFrame:
     """(keep..., label, features vector) from numeric columns, built in the JVM."""
-    return encode.assembler(features).transform(df).select(*keep, F.col(label).alias("label"), "features")
+    return prepare.to_labeled(df, features, label, keep=keep)
 
 
 def labeled_vectors(spark: SparkSession, folder: str) -> DataFrame:
