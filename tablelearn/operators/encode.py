@@ -40,9 +40,20 @@ def vocabulary_table(df: DataFrame, cols, weight: str | None = None) -> DataFram
     return counts.withColumn("code", (F.row_number().over(order) - 1).cast("double"))
 
 
-def learn_vocabularies(df: DataFrame, cols, weight: str | None = None) -> dict[str, list[str]]:
-    """Column name -> values in code order. Collects only the vocabulary table."""
-    rows = vocabulary_table(df, cols, weight).select("column", "value", "code").collect()
+# Most distinct values a vocabulary may hold; a column with more is not a category.
+MAX_VOCABULARY = 100_000
+
+
+def learn_vocabularies(df: DataFrame, cols, weight: str | None = None, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+    """Column name -> values in code order. Collects only the vocabulary table.
+
+    The collect is bounded: more than `max_values` distinct values per column
+    on average raises instead of filling the driver.
+    """
+    limit = max_values * len(list(cols))
+    rows = vocabulary_table(df, cols, weight).select("column", "value", "code").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {max_values} distinct values per column in {list(cols)}")
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column"], r["code"])):
         out[r["column"]].append(r["value"])
