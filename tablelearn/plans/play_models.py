@@ -82,7 +82,13 @@ def fit(data: PlayData, estimator) -> L.CategoryModel:
     """Fit on the training side: compressed rows when exact, raw rows otherwise."""
     if L.compressible(estimator):
         return L.fit_category_classifier(data.train_combos(), estimator, FEATURES, LABEL, vocab=data.vocab, weight=WEIGHT)
-    return L.fit_category_classifier(data.train_rows(), estimator, FEATURES, LABEL, vocab=data.vocab)
+    # Row-level learners pass over their input several times (metadata, bagging);
+    # keep the narrow training rows instead of recomputing the dedup each time.
+    rows = data.train_rows().select(*W.COLUMNS).persist()
+    try:
+        return L.fit_category_classifier(rows, estimator, FEATURES, LABEL, vocab=data.vocab)
+    finally:
+        rows.unpersist()
 
 
 def weighted_accuracy(model: L.CategoryModel, combos: DataFrame) -> DataFrame:

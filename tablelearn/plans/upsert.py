@@ -1,13 +1,15 @@
-"""Merge the observation feed into a current-state table, one ingestion day per batch.
+"""Merge the observation feed into a current-state table, one ingestion day at a time.
 
-The target is a batch table (see `sources.batch_table`): each ingestion day
-is one batch partition holding that day's latest delivery per obs_id, and
-the current state is, per obs_id, the row with the greatest ingested_at over
-all batches. Because "latest wins" does not depend on the order or number
-of merges, applying a day twice, or several days in one write, gives the
-same table. Progress is a marker per applied day under `_progress`, written
-after the day's data, so a stopped run resumes at the first unmarked day and
-a half-written day is simply written again.
+The target is a batch table (see `sources.batch_table`). Each run applies
+the pending ingestion days in date order (all of them, or the next
+`max_days`) as one batch partition named by its last day, holding the
+latest delivery per obs_id among those days. The current state is, per
+obs_id, the row with the greatest ingested_at over all batches. Because
+"latest wins" does not depend on the order, grouping or repetition of
+merges, applying a day twice, one day per run, or many days in one run all
+give the same table. Progress is a marker per run under `_progress`, written
+after the run's data, so a stopped run resumes at the first unmarked day; a
+half-written run is simply written again.
 """
 
 from __future__ import annotations
@@ -46,17 +48,13 @@ def apply_day_batches(spark: SparkSession, feed: DataFrame, table: str, max_days
         rows = rows.where(F.col(DAY).isin(days))
     if not days:
         return done
-    # Within a day, keep each obs_id's latest delivery; the day becomes one batch partition.
-    # The dedup plans a map-side limit before its shuffle, so copies of a hot
-    # observation collapse in every task. The deduplicated rows are then range
-    # partitioned on (day, obs_id) so each task writes a contiguous run of days
-    # (few files per day) while a large day is still split over many tasks.
-    latest = latest_per_key(rows.withColumn("_k", F.struct(DAY, "obs_id")), "_k", "ingested_at").drop("_k")
-    batch = (latest.repartitionByRange(DAY, "obs_id")
-             .withColumn(BT.BATCH, F.col(DAY).cast("string")).drop(DAY))
+    last = days[-1]
+    # The latest delivery per obs_id over the applied days; the dedup plans a
+    # map-side limit before its shuffle, so copies of a hot observation
+    # collapse in every task.
+    batch = latest_per_key(rows, "obs_id", "ingested_at").drop(DAY).withColumn(BT.BATCH, F.lit(last.isoformat()))
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BT.BATCH).parquet(table))
-    last = days[-1]
     spark.createDataFrame([(last,)], "last_day date").write.mode("overwrite").parquet(
         f"{table}/_progress/day={last.isoformat()}")
     return last
