@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelearn.functions import split as S
 from tablelearn.functions import weather as W
 from tablelearn.operators import encode
 from tablelearn.operators import metrics as M

@@ -8,7 +8,6 @@ files that arrive between runs.
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
