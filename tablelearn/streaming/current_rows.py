@@ -16,9 +16,11 @@ computed by Spark before it, and all aggregation after it is done by Spark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -52,6 +54,11 @@ class CurrentRow(StatefulProcessor):
         pass
 
 
+# The processor is shipped to Python workers by value, so they need no copy
+# of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def current_row_changes(stream: DataFrame, key: str, order: Column, payload: dict[str, Column]) -> DataFrame:
     """(key, sign, payload columns as strings) for every change of a key's current row.
 
