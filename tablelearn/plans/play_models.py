@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -82,15 +83,37 @@ def fit(data: PlayData, estimator) -> L.CategoryModel:
     """Fit on the training side: compressed rows when exact, raw rows otherwise."""
     if L.compressible(estimator):
         return L.fit_category_classifier(data.train_combos(), estimator, FEATURES, LABEL, vocab=data.vocab, weight=WEIGHT)
-    # Row-level learners pass over their input several times (metadata, bagging);
-    # keep the narrow training rows instead of recomputing the dedup each time.
+    with raw_training_rows(data) as rows:
+        return L.fit_category_classifier(rows, estimator, FEATURES, LABEL, vocab=data.vocab)
+
+
+@contextmanager
+def raw_training_rows(data: PlayData):
+    """The narrow training rows, persisted while row-level learners pass over them several times."""
     rows = data.train_rows().select(*W.COLUMNS).persist()
     try:
-        return L.fit_category_classifier(rows, estimator, FEATURES, LABEL, vocab=data.vocab)
+        yield rows
     finally:
         rows.unpersist()
 
 
+def fit_all(data: PlayData, estimators: dict, parallelism: int = 4) -> dict:
+    """Fit several estimators concurrently, as MLlib's tuning does with `parallelism`.
+
+    Small fits are bound by job scheduling latency, so running them side by
+    side shortens the whole; the forest's raw rows are persisted once for all.
+    """
+    with raw_training_rows(data) as rows:
+        def one(est):
+            if L.compressible(est):
+                return fit(data, est)
+            return L.fit_category_classifier(rows, est, FEATURES, LABEL, vocab=data.vocab)
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(one, est) for name, est in estimators.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+
 def weighted_accuracy(model: L.CategoryModel, combos: DataFrame) -> DataFrame:
     scored = model.score(combos)
     return M.accuracy(scored, LABEL, "outputLabel", weight=WEIGHT)
@@ -229,16 +252,15 @@ def station_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of tree, forest, boosting and Bayes against the majority rate."""
     with play_data(spark, folder) as data:
+        models = fit_all(data, {"tree": L.decision_tree(), "forest": L.random_forest(),
+                                "boosting": L.gradient_boosting(), "bayes": L.naive_bayes()})
         results = []
-        for name, est in (("tree", L.decision_tree()), ("forest", L.random_forest()),
-                          ("boosting", L.gradient_boosting()), ("bayes", L.naive_bayes())):
-            model = fit(data, est)
+        for name, model in models.items():
             r = weighted_accuracy(model, data.test_combos()).first()
             results.append((name, int(r["n"]), r["accuracy"]))
         train = data.train_combos().groupBy(LABEL).agg(F.sum(WEIGHT).alias("n"))
         majority = train.orderBy(F.col("n").desc(), F.col(LABEL)).first()[LABEL]
-        test = data.test_combos()
-        r = M.accuracy(test.withColumn("_m", F.lit(majority)), LABEL, "_m", weight=WEIGHT).first()
+        r = M.accuracy(data.test_combos().withColumn("_m", F.lit(majority)), LABEL, "_m", weight=WEIGHT).first()
         results.append(("majority", int(r["n"]), r["accuracy"]))
     return spark.createDataFrame(results, "model string, n_test bigint, accuracy double")
 
@@ -267,9 +289,10 @@ def probability_calibration(spark: SparkSession, folder: str, bins: int = 10) ->
 
 
 def _grid(spark, data: PlayData, name: str, values, make) -> DataFrame:
+    models = fit_all(data, {v: make(v) for v in values})
     rows = []
     for v in values:
-        r = weighted_accuracy(fit(data, make(v)), data.test_combos()).first()
+        r = weighted_accuracy(models[v], data.test_combos()).first()
         rows.append((v, int(r["n"]), r["accuracy"]))
     return spark.createDataFrame(rows, f"{name} int, n_test bigint, accuracy double")
 
