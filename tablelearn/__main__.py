@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write or show its result.
 
-    spark-submit -m tablelearn weather_files.play_tree_app /data/tables --out /shared/out/tree
+    spark-submit --py-files tablelearn.zip tablelearn/__main__.py weather_files.play_tree_app /data/tables --out /shared/out/tree
     python -m tablelearn play_models.classifier_comparison /data/tables
 
 JOB is `<module>.<function>` in `tablelearn.plans`. Without --out the first

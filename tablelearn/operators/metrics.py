@@ -63,7 +63,7 @@ def regression_error(scored: DataFrame, label="label", prediction="prediction")
         F.col("n"),
         F.when(F.col("n") > 0, F.sqrt(F.col("sse") / F.col("n"))).alias("rmse"),
         F.when(F.col("n") > 0, F.col("sae") / F.col("n")).alias("mae"),
-        F.when(F.col("n") > 0, 1.0 - F.col("sse") / sst).alias("r2"),
+        F.when((F.col("n") > 0) & (sst > 0), 1.0 - F.col("sse") / sst).alias("r2"),
     )
 
 

@@ -80,3 +80,9 @@ def test_confusion_includes_zero_cells(spark):
     df = spark.createDataFrame([("yes", "yes"), ("no", "yes")], "t string, p string")
     got = {(r["t"], r["p"]): r["n"] for r in M.confusion(df, "t", "p", ["yes", "no"]).collect()}
     assert got == {("yes", "yes"): 1, ("yes", "no"): 0, ("no", "yes"): 1, ("no", "no"): 0}
+
+
+def test_constant_labels_give_null_r2_not_an_error(spark):
+    df = spark.createDataFrame([(1.0, 0.5), (1.0, 0.7)], "label double, prediction double")
+    r = M.regression_error(df).first()
+    assert r["n"] == 2 and r["r2"] is None and r["rmse"] > 0
