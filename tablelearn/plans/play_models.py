@@ -363,11 +363,16 @@ def boosting_round_curve(spark: SparkSession, folder: str, rounds: int = 5) -> D
 
 
 _SPLIT = re.compile(r"^(\s*)(If|Else) \(feature (\d+) (in|not in) \{([^}]*)\}\)")
+_THRESHOLD = re.compile(r"^(\s*)(If|Else) \(feature (\d+) (<=|>) ([^)]+)\)")
 _LEAF = re.compile(r"^(\s*)Predict: ([0-9.]+)")
 
 
 def tree_rules(model: L.CategoryModel) -> list[tuple]:
-    """(leaf, rule, prediction) for each leaf of the fitted tree, left to right."""
+    """(leaf, rule, prediction) for each leaf of the fitted tree, left to right.
+
+    Leaves are numbered in the order MLlib numbers them for `leafCol`
+    (pre-order, left branch first), so rules can be joined to leaf indices.
+    """
     tree = model.model.stages[-2]
     names = model.features
     labels = model.labels
@@ -375,12 +380,17 @@ def tree_rules(model: L.CategoryModel) -> list[tuple]:
     rows = []
     for line in tree.toDebugString.splitlines()[1:]:
         m = _SPLIT.match(line)
-        if m:
-            feat = names[int(m.group(3))]
-            codes = [int(float(c)) for c in m.group(5).split(",") if c.strip()]
-            vals = ", ".join(model.vocab[feat][c] for c in codes)
-            cond = f"{feat} {m.group(4)} {{{vals}}}"
-            level = len(m.group(1)) - 2  # the root split is indented by two spaces
+        t = _THRESHOLD.match(line)
+        if m or t:
+            g = m or t
+            level = len(g.group(1)) - 2  # the root split is indented by two spaces
+            feat = names[int(g.group(3))]
+            if m:
+                codes = [int(float(c)) for c in m.group(5).split(",") if c.strip()]
+                vals = ", ".join(model.vocab[feat][c] for c in codes)
+                cond = f"{feat} {m.group(4)} {{{vals}}}"
+            else:
+                cond = f"{feat} {t.group(4)} {t.group(5)}"
             del path[level:]
             path.append(cond)
             continue
@@ -394,3 +404,25 @@ def tree_structure_export(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted play tree as readable rules, one row per leaf."""
     model = fit_play_tree(spark, folder)
     return spark.createDataFrame(tree_rules(model), "leaf int, rule string, prediction string")
+
+
+def tree_leaf_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per leaf of the play tree: its rule, training rows, share of 'yes' and prediction.
+
+    MLlib tags each collapsed training row with its leaf (`leafCol`), so the
+    profile is one small weighted aggregation.
+    """
+    with play_data(spark, folder) as data:
+        model = fit(data, L.decision_tree())
+        tree = model.model.stages[-2].copy().setLeafCol("leaf")
+        prefix = PipelineModel(model.model.stages[:-2])
+        tagged = tree.transform(prefix.transform(data.train_combos()))
+        w = F.col(WEIGHT)
+        counts = tagged.groupBy(F.col("leaf").cast("int").alias("leaf")).agg(
+            F.sum(w).cast("bigint").alias("n_train"),
+            (F.sum(F.when(F.col(LABEL) == "yes", w).otherwise(0.0)) / F.sum(w)).alias("share_yes"),
+        ).collect()
+    rules = spark.createDataFrame(tree_rules(model), "leaf int, rule string, prediction string")
+    stats = spark.createDataFrame([tuple(r) for r in counts], "leaf int, n_train bigint, share_yes double")
+    return rules.join(stats, "leaf", "left").select(
+        "leaf", "rule", F.coalesce("n_train", F.lit(0)).alias("n_train"), "share_yes", "prediction")

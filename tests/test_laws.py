@@ -185,3 +185,34 @@ def test_stream_scores_cover_valid_current_rows(spark, sf001, con):
     assert got.count() == want
     acc = streams.stream_running_accuracy(spark, sf001).agg(F.sum("n_correct") / F.sum("n")).first()[0]
     assert acc >= 0.85
+
+
+def _holds(rule: str, row: dict) -> bool:
+    import re
+
+    if rule == "always":
+        return True
+    for cond in rule.split(" AND "):
+        m = re.match(r"(\w+) (in|not in) \{(.*)\}", cond)
+        vals = {v.strip() for v in m.group(3).split(",")}
+        inside = row[m.group(1)] in vals
+        if inside != (m.group(2) == "in"):
+            return False
+    return True
+
+
+def test_leaf_profile_rules_match_leaf_indices(spark, sf001):
+    prof = play_models.tree_leaf_profile(spark, sf001).collect()
+    total = sum(r["n_train"] for r in prof)
+    assert total == observations.train_test_split(spark, sf001).where("side = 'train'").count()
+    # Every training combination satisfies exactly the rule of the leaf MLlib puts it in.
+    import itertools
+
+    values = {"temperature": ["hot", "mild", "cool"], "outlook": ["sunny", "overcast", "rain"],
+              "humidity": ["high", "normal"], "windy": ["false", "true"]}
+    for combo in itertools.product(*values.values()):
+        row = dict(zip(values, combo))
+        assert sum(_holds(r["rule"], row) for r in prof) == 1
+    for r in prof:
+        if r["n_train"] > 0:
+            assert (r["prediction"] == "yes") == (r["share_yes"] > 0.5) or abs(r["share_yes"] - 0.5) < 1e-12
