@@ -21,23 +21,24 @@ def stacked(df: DataFrame, cols, value_type: str = "string") -> DataFrame:
     return df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column", "_p.value")
 
 
+def value_counts(df: DataFrame, cols, weight: str | None = None) -> DataFrame:
+    """(column, value, n) for every non-null value of the named columns, in one aggregation.
+
+    With `weight`, each row counts its weight.
+    """
+    w = F.lit(1) if weight is None else F.col(weight)
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), w.alias("w")) for c in cols]
+    base = df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
+    return base.groupBy("column", "value").agg(F.sum("w").cast("bigint").alias("n"))
+
+
 def vocabulary_table(df: DataFrame, cols, weight: str | None = None) -> DataFrame:
     """(column, value, n, code): code 0..k-1 by descending n, ties by ascending value.
 
     Nulls are not part of a vocabulary. With `weight`, each row counts its weight.
     """
-    if weight is None:
-        base = stacked(df, cols).where(F.col("value").isNotNull())
-        counts = base.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    else:
-        pairs = [
-            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), F.col(weight).alias("w"))
-            for c in cols
-        ]
-        base = df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-        counts = base.groupBy("column", "value").agg(F.sum("w").cast("bigint").alias("n"))
     order = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(order) - 1).cast("double"))
+    return value_counts(df, cols, weight).withColumn("code", (F.row_number().over(order) - 1).cast("double"))
 
 
 # Most distinct values a vocabulary may hold; a column with more is not a category.
@@ -45,17 +46,19 @@ MAX_VOCABULARY = 100_000
 
 
 def learn_vocabularies(df: DataFrame, cols, weight: str | None = None, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Column name -> values in code order. Collects only the vocabulary table.
+    """Column name -> values in code order (descending count, ties by ascending value).
 
-    The collect is bounded: more than `max_values` distinct values per column
-    on average raises instead of filling the driver.
+    Only the counts table reaches the driver, and it is bounded: more than
+    `max_values` distinct values per column on average raises instead of
+    filling the driver. Ranking happens there, on that bounded table.
     """
-    limit = max_values * len(list(cols))
-    rows = vocabulary_table(df, cols, weight).select("column", "value", "code").limit(limit + 1).collect()
+    cols = list(cols)
+    limit = max_values * len(cols)
+    rows = value_counts(df, cols, weight).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {max_values} distinct values per column in {list(cols)}")
+        raise ValueError(f"more than {max_values} distinct values per column in {cols}")
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in sorted(rows, key=lambda r: (r["column"], r["code"])):
+    for r in sorted(rows, key=lambda r: (r["column"], -r["n"], r["value"])):
         out[r["column"]].append(r["value"])
     return out
 
