@@ -149,3 +149,41 @@ def test_score_stream_drops_obs_whose_latest_row_is_invalid(spark, tmp_path):
     got = {r["obs_id"]: r["prediction"] for r in J.read_scores(spark, table).collect()}
     # obs 2's latest delivery has an invalid outlook, so it has no prediction; obs 4 ('foggy') neither.
     assert set(got) == {1, 3}
+
+
+KPI_FILES = {
+    "k1": [("a.tsv", 1, "1\t1\t100"), ("a.tsv", 2, "2\tn/a\t100"), ("a.tsv", 3, "")],
+    "k2": [("b.tsv", 1, "3   1\t100"), ("b.tsv", 2, "4\t2\t50\t9")],
+    "k3": [("c.tsv", 1, "5\t3")],
+}
+
+
+def test_kpi_stream_reads_each_file_once_across_restarts(spark, tmp_path):
+    src, table, ck = str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "ck")
+    os.makedirs(src)
+    for name in ("k1", "k2"):
+        spark.createDataFrame(KPI_FILES[name], J.LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(src, name))
+    J.ingest_kpi_lines(spark, src + "/*", table, ck, max_files=1)
+    spark.createDataFrame(KPI_FILES["k3"], J.LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "k3"))
+    J.ingest_kpi_lines(spark, src + "/*", table, ck, max_files=1)
+    J.ingest_kpi_lines(spark, src + "/*", table, ck, max_files=1)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("file_name", "line_no", "ad_id", "kpi_class", "kpi_value").collect())
+    assert got == [("a.tsv", 1, 1, 1, 100), ("a.tsv", 2, 2, None, 100), ("b.tsv", 1, None, 100, None),
+                   ("b.tsv", 2, 4, 2, 50), ("c.tsv", 1, 5, 3, None)]
+
+
+def test_late_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
+    src, table, ck = str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "ck")
+    os.makedirs(src)
+    first = [(1, 10, ts(2, 1), ts(2, 1), "hot", "sunny", "high", "false", "no", None),
+             (2, 10, ts(5, 1), ts(5, 1), "hot", "sunny", "high", "false", "no", None)]
+    late = [(3, 10, ts(2, 1), ts(6, 1), "hot", "sunny", "high", "false", "no", None),   # 3 days behind: dropped
+            (4, 10, ts(9, 1), ts(9, 1), "hot", "sunny", "high", "false", "no", None)]
+    land(spark, src, "f1", first)
+    J.late_window_counts(spark, src + "/*", table, ck, max_files=1)
+    land(spark, src, "f2", late)
+    J.late_window_counts(spark, src + "/*", table, ck, max_files=1)
+    got = {(r["hour_start"], r["n"]) for r in spark.read.parquet(table).collect()}
+    # Hours are written once the watermark passes them: Mar 2 01:00 (one row; the late one was
+    # dropped) and Mar 5 01:00; Mar 9 is still open.
+    assert got == {(ts(2, 1), 1), (ts(5, 1), 1)}
