@@ -52,10 +52,6 @@ def csv_rows(
     )
 
 
-def field_count(sep: str = "\t", col: str = "line") -> Column:
-    return F.size(F.split(F.col(col), sep, -1))
-
-
 def typed_field(field: Column, sql_type: str) -> Column:
     """Convert one text field; text that is not a whole number in range gives null."""
     return F.when(field.rlike(r"^[+-]?[0-9]+$"), field.try_cast(sql_type))
