@@ -23,3 +23,9 @@ SELECT file_name, line_no, {_typed(1, 'BIGINT')} AS ad_id, {_typed(2, 'INTEGER')
 KPI_LINE_QUARANTINE_SQL = FIELDS + f"""
 SELECT file_name, line_no, CASE WHEN len(f) <> 3 THEN 'field_count' ELSE 'not_integer' END AS reason FROM f
 WHERE len(f) <> 3 OR {_typed(1, 'BIGINT')} IS NULL OR {_typed(2, 'INTEGER')} IS NULL OR {_typed(3, 'INTEGER')} IS NULL"""
+
+KPI_CLASS_SUMMARY_SQL = FIELDS + f""",
+t AS (SELECT {_typed(2, 'INTEGER')} AS kpi_class, {_typed(3, 'INTEGER')} AS kpi_value FROM f)
+SELECT kpi_class, count(*) AS n, count(*) FILTER (WHERE kpi_value IS NULL) AS n_no_value,
+       avg(kpi_value) AS mean_value, min(kpi_value) AS min_value, max(kpi_value) AS max_value
+FROM t GROUP BY kpi_class"""

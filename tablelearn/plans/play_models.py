@@ -426,3 +426,27 @@ def tree_leaf_profile(spark: SparkSession, folder: str) -> DataFrame:
     stats = spark.createDataFrame([tuple(r) for r in counts], "leaf int, n_train bigint, share_yes double")
     return rules.join(stats, "leaf", "left").select(
         "leaf", "rule", F.coalesce("n_train", F.lit(0)).alias("n_train"), "share_yes", "prediction")
+
+
+def forest_tree_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test observation: the forest's prediction, p_yes, and how many of its trees agree.
+
+    Each tree of the fitted forest is applied as its own MLlib model inside
+    one projection over the test rows; no Python and no shuffle beyond the
+    current-row dedup.
+    """
+    with play_data(spark, folder) as data:
+        model = fit(data, L.random_forest())
+    forest = model.model.stages[-2]
+    prefix = PipelineModel(model.model.stages[:-2])
+    scored = prefix.transform(data.test_rows().select("obs_id", *W.COLUMNS))
+    scored = forest.copy().setPredictionCol("prediction").setProbabilityCol("probability").transform(scored)
+    for i, tree in enumerate(forest.trees):
+        scored = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}") \
+            .setProbabilityCol(f"_tp{i}").setRawPredictionCol(f"_tr{i}").transform(scored)
+    agree = sum((F.col(f"_t{i}") == F.col("prediction")).cast("int") for i in range(len(forest.trees)))
+    labels = model.labels
+    return scored.select(
+        "obs_id", LABEL, encode.decode_checked(labels, "prediction").alias("prediction"),
+        model.p_of("yes").alias("p_yes"), agree.alias("n_agree"), F.lit(len(forest.trees)).alias("n_trees"),
+    )

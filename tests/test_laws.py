@@ -216,3 +216,13 @@ def test_leaf_profile_rules_match_leaf_indices(spark, sf001):
     for r in prof:
         if r["n_train"] > 0:
             assert (r["prediction"] == "yes") == (r["share_yes"] > 0.5) or abs(r["share_yes"] - 0.5) < 1e-12
+
+
+def test_forest_tree_agreement(spark, sf001):
+    out = play_models.forest_tree_agreement(spark, sf001)
+    rows = out.collect()
+    assert len(rows) == observations.train_test_split(spark, sf001).where("side = 'test'").count()
+    assert all(0 <= r["n_agree"] <= r["n_trees"] == 10 for r in rows)
+    # The forest predicts the class with the larger mean share, so at least one tree agrees with it.
+    assert all(r["n_agree"] >= 1 for r in rows)
+    assert all((r["prediction"] == "yes") == (r["p_yes"] > 0.5) for r in rows if abs(r["p_yes"] - 0.5) > 1e-9)
