@@ -450,3 +450,24 @@ def forest_tree_agreement(spark: SparkSession, folder: str) -> DataFrame:
         "obs_id", LABEL, encode.decode_checked(labels, "prediction").alias("prediction"),
         model.p_of("yes").alias("p_yes"), agree.alias("n_agree"), F.lit(len(forest.trees)).alias("n_trees"),
     )
+
+
+def station_drift_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and Monday-starting UTC week of observed_at, over test rows with a time:
+    rows, share of 'yes' and the tree's accuracy, to find stations drifting from the model.
+
+    Test rows are collapsed to (station, week, features, play) counts before
+    scoring, so the model runs on a table bounded by stations x weeks x 72.
+    """
+    with play_data(spark, folder) as data:
+        model = fit(data, L.decision_tree())
+    test = data.test_rows().where(F.col("observed_at").isNotNull()).withColumn(
+        "week_start", W.week_start(W.utc_date("observed_at")))
+    grouped = L.compress(test, W.COLUMNS, extra_group=["station_id", "week_start"])
+    scored = model.score(grouped)
+    w = F.col(WEIGHT)
+    return scored.groupBy("station_id", "week_start").agg(
+        F.sum(w).cast("bigint").alias("n_test"),
+        (F.sum(F.when(F.col(LABEL) == "yes", w).otherwise(0.0)) / F.sum(w)).alias("share_yes"),
+        (F.sum(F.when(F.col(LABEL) == F.col("outputLabel"), w).otherwise(0.0)) / F.sum(w)).alias("accuracy"),
+    )

@@ -226,3 +226,20 @@ def test_forest_tree_agreement(spark, sf001):
     # The forest predicts the class with the larger mean share, so at least one tree agrees with it.
     assert all(r["n_agree"] >= 1 for r in rows)
     assert all((r["prediction"] == "yes") == (r["p_yes"] > 0.5) for r in rows if abs(r["p_yes"] - 0.5) > 1e-9)
+
+
+def test_station_drift_weekly(spark, sf001, con):
+    got = {(r["station_id"], r["week_start"]): (r["n_test"], round(r["share_yes"], 9)) for r in
+           play_models.station_drift_weekly(spark, sf001).collect()}
+    want = con.execute("""
+        WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) rn
+                                    FROM weather_obs) WHERE rn = 1),
+        m AS (SELECT * FROM cur WHERE lower(trim(temperature)) IN ('hot','mild','cool')
+                AND lower(trim(outlook)) IN ('sunny','overcast','rain') AND lower(trim(humidity)) IN ('high','normal')
+                AND lower(trim(windy)) IN ('false','true') AND lower(trim(play)) IN ('yes','no')
+                AND observed_at IS NOT NULL
+                AND ('0x' || substr(md5('42:' || CAST(obs_id AS VARCHAR)), 1, 8))::BIGINT % 10000 >= 7000)
+        SELECT station_id, CAST(date_trunc('week', CAST(timezone('UTC', observed_at) AS DATE)) AS DATE),
+               count(*), avg(CASE WHEN lower(trim(play)) = 'yes' THEN 1.0 ELSE 0.0 END)
+        FROM m GROUP BY ALL""").fetchall()
+    assert got == {(s, w): (n, round(float(p), 9)) for s, w, n, p in want}
