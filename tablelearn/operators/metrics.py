@@ -67,24 +67,27 @@ def regression_error(scored: DataFrame, label="label", prediction="prediction")
     )
 
 
-def correlation_long(df: DataFrame, cols, names=None) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns as (col_a, col_b, corr).
+def moment_columns(cols) -> list[Column]:
+    """Population variances v<i> and co-variances c<i>_<j> of the columns, as aggregate columns.
 
-    One pass of population variances and co-variances (Spark's mergeable,
-    numerically stable central-moment aggregates, partially aggregated per
-    partition), then d*d rows built from that one aggregate row. A constant
-    column gives NaN off the diagonal; the diagonal is 1.
+    Spark's central-moment aggregates are mergeable and numerically stable,
+    and they skip nulls, so wrapping a column in `when(valid, x)` restricts it.
     """
-    cols = list(cols)
-    names = list(names) if names is not None else cols
-    d = len(cols)
     x = [_col(c).cast("double") for c in cols]
+    d = len(x)
     aggs = [F.var_pop(x[i]).alias(f"v{i}") for i in range(d)]
     for i in range(d):
         for j in range(i + 1, d):
             aggs.append(F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}"))
-    moments = df.agg(*aggs)
+    return aggs
 
+
+def correlation_from_moments(moments: DataFrame, d: int, names) -> DataFrame:
+    """(col_a, col_b, corr) for every ordered pair, from a one-row table of `moment_columns`.
+
+    A constant column gives NaN off the diagonal; the diagonal is 1.
+    """
+    names = list(names)
     entries = []
     for i in range(d):
         for j in range(d):
@@ -99,6 +102,17 @@ def correlation_long(df: DataFrame, cols, names=None) -> DataFrame:
     return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def correlation_long(df: DataFrame, cols, names=None) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns as (col_a, col_b, corr).
+
+    One pass of moments (partially aggregated per partition), then d*d rows
+    built from that one aggregate row.
+    """
+    cols = list(cols)
+    names = list(names) if names is not None else cols
+    return correlation_from_moments(df.agg(*moment_columns(cols)), len(cols), names)
+
+
 def binary_auc(scored: DataFrame, score: str, label: str) -> float:
     """Exact area under the ROC curve (ties count one half), distributed.
 

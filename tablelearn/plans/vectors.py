@@ -43,11 +43,20 @@ def vector_invalid_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_correlation_app(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of the 6 positions over valid vectors."""
-    df = feature_vectors(spark, folder)
-    left_out = with_reason(df).where(F.col("reason").isNotNull()).count()
-    log.info("vector rows left out: %s", left_out)
-    vecs = build_vectors(df)
-    cols = [F.col("features")[i] for i in range(SIZE)]
-    corr = M.correlation_long(vecs, cols, names=list(range(SIZE)))
+    """Pearson correlation of every ordered pair of the 6 positions over valid vectors.
+
+    One pass: the same aggregation counts the left-out rows (logged) and
+    takes the moments of the valid vectors, whose positions are read only
+    for valid rows. The d*d result is built from that single row.
+    """
+    df = with_reason(feature_vectors(spark, folder))
+    valid = F.col("reason").isNull()
+    vec = F.when(valid, V.uniform_vector(SIZE))
+    row = df.agg(
+        F.count(F.when(~valid, 1)).alias("left_out"),
+        *M.moment_columns([vec[i] for i in range(SIZE)]),
+    ).first()
+    log.info("vector rows left out: %s", row["left_out"])
+    moments = spark.createDataFrame([row]).drop("left_out")
+    corr = M.correlation_from_moments(moments, SIZE, list(range(SIZE)))
     return corr.select(F.col("col_a").cast("int"), F.col("col_b").cast("int"), "corr")
