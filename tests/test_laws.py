@@ -243,3 +243,14 @@ def test_station_drift_weekly(spark, sf001, con):
                count(*), avg(CASE WHEN lower(trim(play)) = 'yes' THEN 1.0 ELSE 0.0 END)
         FROM m GROUP BY ALL""").fetchall()
     assert got == {(s, w): (n, round(float(p), 9)) for s, w, n, p in want}
+
+
+def test_weather_file_load_writes_the_scanned_rows_and_reports(spark, sf0001, tmp_path):
+    out = str(tmp_path / "loaded")
+    loaded = sorted(tuple(r) for r in weather_files.weather_file_load(spark, sf0001, out=out).collect())
+    assert loaded == sorted(tuple(r) for r in weather_files.csv_scan(spark, sf0001).collect())
+    malformed = {(r["file_name"], r["line_no"]) for r in spark.read.parquet(out + "-malformed").collect()}
+    lines = weather_files.weather_lines(spark, sf0001)
+    want = {(r["file_name"], r["line_no"]) for r in weather_files.field_counts(lines).where("n_fields <> 5").collect()}
+    assert malformed == want
+    assert spark.read.parquet(out + "-headers").count() == weather_files.header_mismatch_report(spark, sf0001).count()
