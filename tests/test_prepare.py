@@ -53,3 +53,17 @@ def test_wrappers_round_trip(spark):
     assert all(r["outputLabel"] == r["lab"] for r in out.collect())
     fitted = learners.fit_pipeline(coded, [encode.assembler(["c_index"])])
     assert "features" in learners.score(fitted, coded).columns
+
+
+def test_readme_building_blocks_example(spark, sf0001, tmp_path):
+    from tablelearn.operators import metrics, weather_rows
+    from tablelearn.sources import files, models
+
+    rows = weather_rows.model_rows(files.read_table(spark, sf0001, "weather_obs"))
+    train, test = prepare.split(rows, key="obs_id")
+    model = learners.fit_category_classifier(
+        train, learners.decision_tree(), ["temperature", "outlook", "humidity", "windy"], "play")
+    scored = model.score(test)
+    acc = metrics.accuracy(scored, "play", "outputLabel").first()
+    assert acc["n"] > 0 and acc["accuracy"] > 0.8
+    models.save_model(model.model, str(tmp_path / "m"))
