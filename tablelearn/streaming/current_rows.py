@@ -42,7 +42,7 @@ class CurrentRow(StatefulProcessor):
                 best = r
         if best is None:
             return
-        old = self.current.get() if self.current.exists() else None
+        old = self.current.get()  # None for a key seen for the first time (one state call, not two)
         if old is not None and best.ts <= old[0]:
             return
         self.current.update((best.ts, best.payload))
