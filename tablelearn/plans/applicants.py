@@ -29,8 +29,12 @@ LABEL = "label"
 NUMERIC = FEATURES + (LABEL,)
 
 
+# The declared applicant schema.
+SCHEMA = "applicant_id BIGINT, submitted_at TIMESTAMP, salary DOUBLE, age DOUBLE, label DOUBLE"
+
+
 def applicants(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE)
+    return read_table(spark, folder, TABLE, SCHEMA)
 
 
 def usable(col: str):
