@@ -14,14 +14,14 @@ from tablelearn.functions import weather as W
 from tablelearn.operators import encode
 from tablelearn.operators import metrics as M
 from tablelearn.operators.weather_rows import current_observations, model_rows, split_rows, with_clean, with_split
-from tablelearn.sources.files import read_table, write_table
+from tablelearn.sources.files import OBS_SCHEMA, read_table, write_table
 from tablelearn.sources.workspace import new_folder
 
 FEED = "weather_obs"
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FEED)
+    return read_table(spark, folder, FEED, OBS_SCHEMA)
 
 
 # ---------------------------------------------------------------- scans

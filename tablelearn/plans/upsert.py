@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions import weather as W
 from tablelearn.operators.dedupe import latest_per_key
 from tablelearn.sources import batch_table as BT
-from tablelearn.sources.files import read_table
+from tablelearn.sources.files import OBS_SCHEMA, read_table
 from tablelearn.sources.workspace import new_folder
 
 DAY = "ingest_day"
@@ -69,5 +69,5 @@ def current_state(spark: SparkSession, table: str) -> DataFrame:
 def observation_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge every pending ingestion day of the feed into the target and return its state."""
     table = table or new_folder(spark, "observation-state")
-    apply_day_batches(spark, read_table(spark, folder, "weather_obs"), table)
+    apply_day_batches(spark, read_table(spark, folder, "weather_obs", OBS_SCHEMA), table)
     return current_state(spark, table)

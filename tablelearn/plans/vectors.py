@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
 from tablelearn.operators import metrics as M
-from tablelearn.sources.files import read_table
+from tablelearn.sources.files import VECTORS_SCHEMA, read_table
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ SIZE = 6
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE)
+    return read_table(spark, folder, TABLE, VECTORS_SCHEMA)
 
 
 def with_reason(df: DataFrame, size: int = SIZE) -> DataFrame:

@@ -18,6 +18,14 @@ WEATHER_SCHEMA = StructType(
 # The ad KPI schema of the tab-separated files.
 KPI_SCHEMA = "ad_id BIGINT, kpi_class INT, kpi_value INT"
 
+# Declared schemas of the stored tables.
+OBS_SCHEMA = (
+    "obs_id BIGINT, station_id BIGINT, observed_at TIMESTAMP, ingested_at TIMESTAMP, "
+    "temperature STRING, outlook STRING, humidity STRING, windy STRING, play STRING, remarks STRING"
+)
+LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
+VECTORS_SCHEMA = "vec_id BIGINT, dim INT, dense ARRAY<DOUBLE>, idx ARRAY<INT>, vals ARRAY<DOUBLE>"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Comma-separated files with a header line that is skipped; columns bind by position."""
