@@ -127,11 +127,6 @@ def _predictions(model: L.CategoryModel, rows: DataFrame, with_p_yes: bool = Fal
     return scored.select(*cols)
 
 
-def _report(name: str, model: L.CategoryModel, data: PlayData) -> None:
-    acc = weighted_accuracy(model, data.test_combos()).first()
-    log.info("%s holdout accuracy %s over %s rows", name, acc["accuracy"], acc["n"])
-
-
 # ---------------------------------------------------------------- the four classifiers
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
