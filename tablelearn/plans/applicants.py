@@ -251,3 +251,37 @@ def applicant_invalid_quarantine(spark: SparkSession, folder: str, out: str | No
     out = out or new_folder(spark, "applicant-quarantine")
     write_table(rejected_applicants(applicants(spark, folder)), out)
     return spark.read.parquet(out).select("applicant_id", "reason")
+
+
+THRESHOLDS = tuple(round(0.1 * i, 1) for i in range(1, 10))
+
+
+def logistic_threshold_curve(spark: SparkSession, folder: str, thresholds=THRESHOLDS) -> DataFrame:
+    """Precision, recall and accuracy of the logistic model on test applicants per threshold.
+
+    Every threshold's confusion counts come from one conditional-sum
+    aggregation over the scored test rows. Precision is null when nothing is
+    predicted positive, recall when the test side has no positive label.
+    """
+    train, test = split(model_rows(applicants(spark, folder)))
+    scored = fit_logistic(train).transform(test).select(LABEL, vector_to_array("probability")[1].alias("p"))
+    pos = F.col(LABEL) == 1.0
+    aggs = [F.count(F.lit(1)).alias("n_test")]
+    for i, t in enumerate(thresholds):
+        pred = F.col("p") > t
+        aggs += [
+            F.count(F.when(pred & pos, 1)).alias(f"tp{i}"),
+            F.count(F.when(pred & ~pos, 1)).alias(f"fp{i}"),
+            F.count(F.when(~pred & pos, 1)).alias(f"fn{i}"),
+        ]
+    wide = scored.agg(*aggs)
+    rows = []
+    for i, t in enumerate(thresholds):
+        tp, fp, fn = F.col(f"tp{i}"), F.col(f"fp{i}"), F.col(f"fn{i}")
+        rows.append(F.struct(
+            F.lit(float(t)).alias("threshold"), F.col("n_test"),
+            F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
+            F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
+            F.when(F.col("n_test") > 0, (F.col("n_test") - fp - fn) / F.col("n_test")).alias("accuracy"),
+        ))
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -254,3 +254,17 @@ def test_weather_file_load_writes_the_scanned_rows_and_reports(spark, sf0001, tm
     want = {(r["file_name"], r["line_no"]) for r in weather_files.field_counts(lines).where("n_fields <> 5").collect()}
     assert malformed == want
     assert spark.read.parquet(out + "-headers").count() == weather_files.header_mismatch_report(spark, sf0001).count()
+
+
+def test_logistic_threshold_curve_matches_brute_force(spark, sf001):
+    got = {r["threshold"]: r for r in applicants.logistic_threshold_curve(spark, sf001).collect()}
+    scored = applicants.logistic_regression(spark, sf001).select("label", "probability").collect()
+    assert sorted(got) == [round(0.1 * i, 1) for i in range(1, 10)]
+    for t, r in got.items():
+        tp = sum(1 for s in scored if s["probability"] > t and s["label"] == 1.0)
+        fp = sum(1 for s in scored if s["probability"] > t and s["label"] != 1.0)
+        fn = sum(1 for s in scored if s["probability"] <= t and s["label"] == 1.0)
+        assert r["n_test"] == len(scored)
+        assert r["precision"] == (tp / (tp + fp) if tp + fp else None)
+        assert r["recall"] == (tp / (tp + fn) if tp + fn else None)
+        assert r["accuracy"] == pytest.approx((len(scored) - fp - fn) / len(scored), abs=1e-12)
