@@ -187,3 +187,18 @@ def test_late_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     # Hours are written once the watermark passes them: Mar 2 01:00 (one row; the late one was
     # dropped) and Mar 5 01:00; Mar 9 is still open.
     assert got == {(ts(2, 1), 1), (ts(5, 1), 1)}
+
+
+def test_clean_write_replaces_only_months_present(spark, tmp_path):
+    from tablelearn.plans import observations
+
+    out = str(tmp_path / "clean")
+    march = [(1, 10, ts(2, 1), ts(2, 2), " Hot", "sunny", "HIGH", "false", "no", None),
+             (2, 10, ts(3, 1), ts(3, 2), "mild", "rain", "normal", "true", "yes", None)]
+    april = [(3, 20, dt.datetime(2026, 4, 1, 5), dt.datetime(2026, 4, 1, 6), "cool", "overcast", "high", "true", "yes", None)]
+    observations.write_clean_observations(spark.createDataFrame(march + april, SCHEMA), out)
+    # A later run carrying only a corrected March replaces March and leaves April alone.
+    fixed = [(1, 10, ts(2, 1), ts(4, 2), "hot", "overcast", "high", "false", "yes", None)]
+    observations.write_clean_observations(spark.createDataFrame(fixed, SCHEMA), out)
+    got = sorted((r["obs_id"], r["outlook"], str(r["month"])) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "overcast", "2026-03-01"), (3, "overcast", "2026-04-01")]
