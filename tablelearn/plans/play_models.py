@@ -466,3 +466,15 @@ def station_drift_weekly(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum(F.when(F.col(LABEL) == "yes", w).otherwise(0.0)) / F.sum(w)).alias("share_yes"),
         (F.sum(F.when(F.col(LABEL) == F.col("outputLabel"), w).otherwise(0.0)) / F.sum(w)).alias("accuracy"),
     )
+
+
+def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted naive Bayes model as a table: per class, its log prior, and per feature the
+    log-probability the class gives one unit of that feature's code (smoothing 1)."""
+    with play_data(spark, folder) as data:
+        model = fit(data, L.naive_bayes())
+    nb = model.model.stages[-2]
+    pi, theta = nb.pi.toArray(), nb.theta.toArray()
+    rows = [(cls, f, float(pi[c]), float(theta[c][j]))
+            for c, cls in enumerate(model.labels) for j, f in enumerate(FEATURES)]
+    return spark.createDataFrame(rows, "play string, feature string, log_prior double, log_theta double")

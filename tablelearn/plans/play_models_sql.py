@@ -36,3 +36,15 @@ best AS (
   FROM scores GROUP BY obs_id, play
 )
 SELECT obs_id, play, (SELECT value FROM v WHERE col = 'play' AND code = pred_code) AS prediction, p_yes FROM best"""
+
+NAIVE_BAYES_PARAMETERS_SQL = CODES + """,
+tr AS (SELECT * FROM coded WHERE bucket < 7000),
+stats AS (
+  SELECT play, count(*) AS n_c, sum(c_temperature) AS s1, sum(c_outlook) AS s2, sum(c_humidity) AS s3, sum(c_windy) AS s4
+  FROM tr GROUP BY play
+),
+p AS (SELECT *, ln((n_c + 1) / ((SELECT count(*) FROM tr) + 2)) AS log_prior, s1 + s2 + s3 + s4 + 4 AS total FROM stats)
+SELECT play, 'temperature' AS feature, log_prior, ln((s1 + 1) / total) AS log_theta FROM p
+UNION ALL SELECT play, 'outlook', log_prior, ln((s2 + 1) / total) FROM p
+UNION ALL SELECT play, 'humidity', log_prior, ln((s3 + 1) / total) FROM p
+UNION ALL SELECT play, 'windy', log_prior, ln((s4 + 1) / total) FROM p"""
