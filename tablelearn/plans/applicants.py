@@ -9,6 +9,7 @@ standardisation uses a sample deviation that row weights would change).
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -119,18 +120,25 @@ def logistic_objective_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
 
 
-def logistic_reg_grid(spark: SparkSession, folder: str, regs=(0.3, 0.1, 0.01, 0.001)) -> DataFrame:
-    """Test accuracy and count of non-zero weights for each regularisation strength."""
+def logistic_reg_grid(spark: SparkSession, folder: str, regs=(0.3, 0.1, 0.01, 0.001), parallelism: int = 4) -> DataFrame:
+    """Test accuracy and count of non-zero weights for each regularisation strength.
+
+    The narrow training and test rows are persisted once and the fits run
+    side by side, as MLlib's tuning does with `parallelism`.
+    """
     train, test = split(model_rows(applicants(spark, folder)))
     train = train.select(*FEATURES, LABEL).persist()
     test = test.select(*FEATURES, LABEL).persist()
+
+    def one(reg):
+        model = fit_logistic(train, reg=reg)
+        r = M.accuracy(model.transform(test), LABEL, "prediction").first()
+        nz = int(sum(1 for v in model.stages[-1].coefficients.toArray() if v != 0.0))
+        return (float(reg), int(r["n"]), r["accuracy"], nz)
+
     try:
-        rows = []
-        for reg in regs:
-            model = fit_logistic(train, reg=reg)
-            r = M.accuracy(model.transform(test), LABEL, "prediction").first()
-            nz = int(sum(1 for v in model.stages[-1].coefficients.toArray() if v != 0.0))
-            rows.append((float(reg), int(r["n"]), r["accuracy"], nz))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            rows = list(pool.map(one, regs))
     finally:
         train.unpersist()
         test.unpersist()
