@@ -4,7 +4,9 @@ Each batch is stored in its own `batch=<id>` partition and written with
 dynamic partition overwrite, so writing the same batch again (a replayed
 micro-batch, a re-run day) replaces it instead of adding rows. Readers
 combine the batches: the latest row per key for keyed tables, the sum per
-key for additive count tables. `compact` folds all batches into one.
+key for additive count tables. `compact_latest` and `compact_summed` fold
+a table's batches into a new table holding one batch, so reads stay cheap
+as batches accumulate; the old table is left in place for its owner.
 """
 
 from __future__ import annotations
@@ -39,3 +41,13 @@ def summed(spark: SparkSession, path: str, keys, measures) -> DataFrame:
     """Current state of an additive table: per key, the sum of every batch's deltas."""
     t = read_batches(spark, path)
     return t.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def compact_latest(spark: SparkSession, path: str, out: str, key: str, order_col: str, batch_id="0") -> None:
+    """Write the current state of a keyed table to `out` as a single batch."""
+    write_batch(latest(spark, path, key, order_col), out, batch_id)
+
+
+def compact_summed(spark: SparkSession, path: str, out: str, keys, measures, batch_id="0") -> None:
+    """Write the summed state of an additive table to `out` as a single batch."""
+    write_batch(summed(spark, path, keys, measures), out, batch_id)

@@ -202,3 +202,20 @@ def test_clean_write_replaces_only_months_present(spark, tmp_path):
     observations.write_clean_observations(spark.createDataFrame(fixed, SCHEMA), out)
     got = sorted((r["obs_id"], r["outlook"], str(r["month"])) for r in spark.read.parquet(out).collect())
     assert got == [(1, "overcast", "2026-03-01"), (3, "overcast", "2026-04-01")]
+
+
+def test_compacted_tables_read_the_same(spark, tmp_path):
+    from tablelearn.sources import batch_table as BT
+
+    keyed, summed = str(tmp_path / "keyed"), str(tmp_path / "summed")
+    BT.write_batch(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], "k long, t long, v string"), keyed, 1)
+    BT.write_batch(spark.createDataFrame([(1, 7, "c")], "k long, t long, v string"), keyed, 2)
+    BT.write_batch(spark.createDataFrame([(1, 7, "c")], "k long, t long, v string"), keyed, 2)  # replayed batch
+    BT.compact_latest(spark, keyed, keyed + "-c", "k", "t")
+    state = sorted(tuple(r) for r in BT.latest(spark, keyed + "-c", "k", "t").collect())
+    assert state == sorted(tuple(r) for r in BT.latest(spark, keyed, "k", "t").collect()) == [(1, 7, "c"), (2, 1, "b")]
+    BT.write_batch(spark.createDataFrame([("x", 2), ("y", 1)], "g string, n long"), summed, 1)
+    BT.write_batch(spark.createDataFrame([("x", -1)], "g string, n long"), summed, 2)
+    BT.compact_summed(spark, summed, summed + "-c", ["g"], ["n"])
+    got = sorted(tuple(r) for r in BT.summed(spark, summed + "-c", ["g"], ["n"]).collect())
+    assert got == sorted(tuple(r) for r in BT.summed(spark, summed, ["g"], ["n"]).collect()) == [("x", 1), ("y", 1)]
