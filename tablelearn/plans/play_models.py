@@ -32,7 +32,7 @@ from tablelearn.operators import metrics as M
 from tablelearn.operators.weather_rows import current_observations, model_rows, with_clean, with_split
 from tablelearn.plans.observations import feed
 from tablelearn.sources import models as persist
-from tablelearn.sources.workspace import new_folder
+from tablelearn.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +61,19 @@ class PlayData:
 
 
 @contextmanager
-def play_data(spark: SparkSession, folder: str, extra_group: tuple = ()):
-    with prepared(with_split(model_rows(feed(spark, folder))), extra_group) as data:
+def play_data(spark: SparkSession, folder: str, extra_group: tuple = (), reuse_rows: bool = False):
+    """Model rows of the feed, split, collapsed and encoded.
+
+    With `reuse_rows`, for jobs that pass over the model rows again to score
+    them row by row, the narrow model rows are written once as a Parquet
+    table in the shared checkpoint folder: the second pass then reads that
+    table (pruned, filter pushed down) instead of scanning and deduplicating
+    the whole feed again, and the lineage stops there if an executor is lost.
+    """
+    rows = with_split(model_rows(feed(spark, folder)))
+    if reuse_rows:
+        rows = materialize(rows, "model-rows")
+    with prepared(rows, extra_group) as data:
         yield data
 
 
@@ -131,28 +142,28 @@ def _predictions(model: L.CategoryModel, rows: DataFrame, with_p_yes: bool = Fal
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Gini tree (depth <= 5) fitted on training rows; obs_id, play, prediction for test rows."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.decision_tree())
         return _predictions(model, data.test_rows())
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Ten bagged trees (seed 42); obs_id, play, prediction, p_yes for test rows."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.random_forest())
         return _predictions(model, data.test_rows(), with_p_yes=True)
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Five logistic-loss boosting rounds; obs_id, play, prediction for test rows."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.gradient_boosting())
         return _predictions(model, data.test_rows())
 
 
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes over category codes; obs_id, play, prediction, p_yes."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.naive_bayes())
         return _predictions(model, data.test_rows(), with_p_yes=True)
 
@@ -171,7 +182,7 @@ def naive_bayes_class_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_fit(spark: SparkSession, folder: str) -> DataFrame:
     """All stages (encoders included) fitted on training rows only; test rows scored without play."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         t = data.train_combos()
         model = L.fit_category_classifier(t, L.decision_tree(), FEATURES, LABEL, weight=WEIGHT)
         # The truth rides along under another name, so the chain scores rows without a label.
@@ -233,7 +244,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Tree accuracy per station on test rows (rows collapsed per station before scoring)."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.decision_tree())
     test = data.test_rows()
     per_station = L.compress(test, W.COLUMNS, extra_group=["station_id"])
@@ -246,7 +257,7 @@ def station_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of tree, forest, boosting and Bayes against the majority rate."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         models = fit_all(data, {"tree": L.decision_tree(), "forest": L.random_forest(),
                                 "boosting": L.gradient_boosting(), "bayes": L.naive_bayes()})
         results = []
@@ -262,7 +273,7 @@ def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity-decrease importance of each feature in the ten-tree forest."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.random_forest())
     imp = model.model.stages[-2].featureImportances.toArray()
     return spark.createDataFrame([(f, float(imp[i])) for i, f in enumerate(FEATURES)], "feature string, importance double")
@@ -270,7 +281,7 @@ def feature_importance_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def probability_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Forest p_yes against the observed 'yes' rate in ten probability bins."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.random_forest())
         scored = model.score(data.test_combos()).select(LABEL, WEIGHT, model.p_of("yes").alias("p"))
         b = F.least(F.floor(F.col("p") * bins).cast("int"), F.lit(bins - 1))
@@ -300,7 +311,7 @@ def tree_depth_grid(spark: SparkSession, folder: str, depths=(1, 2, 3, 4, 5, 8))
 
 def forest_size_curve(spark: SparkSession, folder: str, sizes=(1, 5, 10, 20)) -> DataFrame:
     """Test accuracy of the play forest as the number of trees grows."""
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         return _grid(spark, data, "num_trees", sizes, lambda n: L.random_forest(num_trees=n))
 
 
@@ -430,7 +441,7 @@ def forest_tree_agreement(spark: SparkSession, folder: str) -> DataFrame:
     one projection over the test rows; no Python and no shuffle beyond the
     current-row dedup.
     """
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.random_forest())
     forest = model.model.stages[-2]
     prefix = PipelineModel(model.model.stages[:-2])
@@ -454,7 +465,7 @@ def station_drift_weekly(spark: SparkSession, folder: str) -> DataFrame:
     Test rows are collapsed to (station, week, features, play) counts before
     scoring, so the model runs on a table bounded by stations x weeks x 72.
     """
-    with play_data(spark, folder) as data:
+    with play_data(spark, folder, reuse_rows=True) as data:
         model = fit(data, L.decision_tree())
     test = data.test_rows().where(F.col("observed_at").isNotNull()).withColumn(
         "week_start", W.week_start(W.utc_date("observed_at")))

@@ -30,3 +30,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, unique to this call."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write `df` as a Parquet table in a new shared folder and return it read back.
+
+    This cuts the lineage like a checkpoint, but the result is a columnar
+    table: later reads prune columns and push filters down to the scan.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,12 @@ def test_dedup_limits_before_the_shuffle_and_prunes_remarks(spark, sf0001):
 
 
 def test_split_filter_runs_before_the_shuffle(spark, sf0001):
-    p = plan(play_models.decision_tree(spark, sf0001))
+    p = plan(observations.accuracy(spark, sf0001))
     below_exchange = p.split("Exchange")[-1]
     assert "md5" in below_exchange
+
+
+def test_scoring_pass_reads_the_written_model_rows_with_the_side_filter_pushed(spark, sf0001):
+    p = plan(play_models.decision_tree(spark, sf0001))
+    assert "Exchange" not in p
+    assert "PushedFilters: [IsNotNull(side), EqualTo(side,test)]" in p
