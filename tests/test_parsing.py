@@ -7,6 +7,7 @@ from tablelearn.plans import kpi, weather_files
 from tablelearn.sources import lines as LN
 from tablelearn.sources.files import WEATHER_SCHEMA
 
+# Weather file lines made up for the tests, with the dirt the parser must handle.
 WEATHER_LINES = [
     ("a.csv", 1, "Temperature,Outlook,Humidity,Windy,Play"),
     ("a.csv", 2, "hot,sunny,high,false,no"),
@@ -58,6 +59,7 @@ def test_field_counts_count_quoted_commas_once(spark):
     assert got[("a.csv", 7)] == 7
 
 
+# KPI file lines made up for the tests, including malformed ones.
 KPI_LINES = [
     ("k.tsv", 1, "ad_id\tkpi_class\tkpi_value"),
     ("k.tsv", 2, "81091\t1\t100"),

@@ -151,6 +151,7 @@ def test_score_stream_drops_obs_whose_latest_row_is_invalid(spark, tmp_path):
     assert set(got) == {1, 3}
 
 
+# KPI files made up for the tests, arriving one by one.
 KPI_FILES = {
     "k1": [("a.tsv", 1, "1\t1\t100"), ("a.tsv", 2, "2\tn/a\t100"), ("a.tsv", 3, "")],
     "k2": [("b.tsv", 1, "3   1\t100"), ("b.tsv", 2, "4\t2\t50\t9")],
