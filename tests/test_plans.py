@@ -31,3 +31,19 @@ def test_scoring_pass_reads_the_written_model_rows_with_the_side_filter_pushed(s
     p = plan(play_models.decision_tree(spark, sf0001))
     assert "Exchange" not in p
     assert "PushedFilters: [IsNotNull(side), EqualTo(side,test)]" in p
+
+
+def test_dates_are_utc_whatever_the_session_time_zone(spark, sf0001):
+    from tablelearn.plans import streams
+
+    def run():
+        a = sorted(tuple(r) for r in observations.vocabulary_drift_by_month(spark, sf0001).collect())
+        b = sorted(tuple(r) for r in streams.stream_label_share_weekly(spark, sf0001).collect())
+        return a, b
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
