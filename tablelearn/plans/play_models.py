@@ -190,20 +190,29 @@ def staged_fit(spark: SparkSession, folder: str) -> DataFrame:
         return model.score(test).select("obs_id", F.col("_truth").alias(LABEL), F.col("outputLabel").alias("output_label"))
 
 
-def scorable_rows(obs: DataFrame) -> DataFrame:
-    """Current rows whose four features are valid; play may be anything."""
-    cur = current_observations(obs)
-    return with_clean(cur.where(W.all_valid(FEATURES)), FEATURES)
-
-
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current row with usable features, scored by the tree: prediction and p_yes."""
-    with play_data(spark, folder) as data:
+    """Every current row with usable features, scored by the tree: prediction and p_yes.
+
+    The current rows are written once and serve both the fit (their model
+    rows) and the scoring, so the feed is deduplicated once.
+    """
+    current = materialize(current_observations(feed(spark, folder)), "current-rows")
+    with prepared(with_split(model_rows_of(current))) as data:
         model = fit(data, L.decision_tree())
-    scored = model.score(scorable_rows(feed(spark, folder)).select("obs_id", *FEATURES))
+    scored = model.score(scorable_of(current).select("obs_id", *FEATURES))
     return scored.select("obs_id", F.col("outputLabel").alias("prediction"), model.p_of("yes").alias("p_yes"))
 
 
+def model_rows_of(current: DataFrame) -> DataFrame:
+    """Model rows from already-deduplicated current rows."""
+    return with_clean(current.where(W.all_valid()))
+
+
+def scorable_of(current: DataFrame) -> DataFrame:
+    """Rows with four valid features from already-deduplicated current rows."""
+    return with_clean(current.where(W.all_valid(FEATURES)), FEATURES)
+
+
 def fit_play_tree(spark: SparkSession, folder: str) -> L.CategoryModel:
     with play_data(spark, folder) as data:
         return fit(data, L.decision_tree())
@@ -213,13 +222,16 @@ def model_save(spark: SparkSession, folder: str, model_dir: str | None = None) -
     """Save the fitted tree with its encoders, reload it, and score unlabelled rows with both.
 
     Both models run in one narrow projection over the same rows, so the
-    comparison needs no join.
+    comparison needs no join; the current rows are written once for the fit
+    and the scoring.
     """
-    model = fit_play_tree(spark, folder)
+    current = materialize(current_observations(feed(spark, folder)), "current-rows")
+    with prepared(with_split(model_rows_of(current))) as data:
+        model = fit(data, L.decision_tree())
     model_dir = model_dir or new_folder(spark, "play-tree-model")
     persist.save_model(model.model, model_dir)
     reloaded = persist.load_model(model_dir)
-    rows = scorable_rows(feed(spark, folder)).select("obs_id", *FEATURES)
+    rows = scorable_of(current).select("obs_id", *FEATURES)
     before = model.model.transform(rows).select(
         "obs_id", *FEATURES, F.col("outputLabel").alias("prediction_before"))
     return reloaded.transform(before).select(

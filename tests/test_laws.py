@@ -268,3 +268,12 @@ def test_logistic_threshold_curve_matches_brute_force(spark, sf001):
         assert r["precision"] == (tp / (tp + fp) if tp + fp else None)
         assert r["recall"] == (tp / (tp + fn) if tp + fn else None)
         assert r["accuracy"] == pytest.approx((len(scored) - fp - fn) / len(scored), abs=1e-12)
+
+
+def test_batch_score_covers_current_rows_with_valid_features(spark, sf001, con):
+    want = con.execute("""
+        SELECT count(*) FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) rn FROM weather_obs)
+        WHERE rn = 1 AND lower(trim(temperature)) IN ('hot','mild','cool') AND lower(trim(outlook)) IN ('sunny','overcast','rain')
+          AND lower(trim(humidity)) IN ('high','normal') AND lower(trim(windy)) IN ('false','true')""").fetchall()[0][0]
+    assert play_models.batch_score(spark, sf001).count() == want
+    assert play_models.model_save(spark, sf001).count() == want
