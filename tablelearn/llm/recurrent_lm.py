@@ -184,20 +184,27 @@ class Network:
         return g, after
 
 
-def laid_out(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Documents end to end in lanes of similar length: symbols, starts, document numbers (-1: none), all [time, lane]."""
-    lanes = max(1, min(lanes, len(docs)))
+def windows(docs: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents end to end in lanes, window by window: symbols, starts and document numbers (-1: none), all [time, lane].
+
+    The longest lanes come first, and a lane that has ended is left out of later windows. A lane
+    holds eight documents or more, so that few documents still make many windows to learn from.
+    """
+    lanes = max(1, min(LANES, len(docs) // 8))
     ends, places = np.zeros(lanes, dtype=np.int64), []
     for i in sorted(range(len(docs)), key=lambda i: -len(docs[i])):
         lane = int(ends.argmin())
         places.append((i, lane, int(ends[lane])))
         ends[lane] += len(docs[i])
+    rank = np.argsort(np.argsort(-ends, kind="stable"), kind="stable")
     symbols, first, owner = (np.full((int(ends.max()), lanes), v, dtype=t) for v, t in ((0, np.int32), (False, bool), (-1, np.int32)))
     for i, lane, start in places:
-        symbols[start:start + len(docs[i]), lane] = docs[i]
-        owner[start:start + len(docs[i]), lane] = i
-        first[start, lane] = True
-    return symbols, first, owner
+        symbols[start:start + len(docs[i]), rank[lane]] = docs[i]
+        owner[start:start + len(docs[i]), rank[lane]] = i
+        first[start, rank[lane]] = True
+    for t in range(0, len(symbols), WINDOW):
+        live = int((ends > t).sum())
+        yield tuple(x[t:t + WINDOW, :live] for x in (symbols, first, owner))
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,11 +227,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Network:
         w, step, tokens = network.w, 0, 0
         m, v = ({k: np.zeros_like(a) for k, a in w.items()} for _ in range(2))
         for chunk in chunks(batches):
-            symbols, first, owner = laid_out([vocabulary.encode(t)[0] for t in chunk["text"]], LANES)
-            state = np.zeros((symbols.shape[1], STATE), dtype=np.float32)
-            for t in range(0, len(symbols), WINDOW):
-                real = owner[t:t + WINDOW] >= 0
-                g, state = network.gradients(symbols[t:t + WINDOW], first[t:t + WINDOW], real, state)
+            state = np.zeros((LANES, STATE), dtype=np.float32)
+            for symbols, first, owner in windows([vocabulary.encode(t)[0] for t in chunk["text"]]):
+                real = owner >= 0
+                g, state = network.gradients(symbols, first, real, state[:symbols.shape[1]])
                 step, tokens = step + 1, tokens + int(real.sum())
                 rate = RATE * min(1.0, step / 20) / (1 + step / 1000)
                 for k in w:
@@ -287,13 +293,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         share = np.log10(vocabulary.tails.sum(0) + 1)
         for chunk in chunks(batches):
             coded = [vocabulary.encode(t) for t in chunk["text"]]
-            symbols, first, owner = laid_out([c[0] for c in coded], LANES)
-            sums, state = np.zeros(len(chunk)), np.zeros((symbols.shape[1], STATE), dtype=np.float32)
-            for t in range(0, len(symbols), WINDOW):
-                states, _, _, state = network.read(symbols[t:t + WINDOW], first[t:t + WINDOW], state)
-                own = owner[t:t + WINDOW].ravel()
+            sums, state = np.zeros(len(chunk)), np.zeros((LANES, STATE), dtype=np.float32)
+            for symbols, first, owner in windows([c[0] for c in coded]):
+                states, _, _, state = network.read(symbols, first, state[:symbols.shape[1]])
+                own = owner.ravel()
                 at = np.flatnonzero(own >= 0)
-                found = network.predict(states.reshape(-1, STATE)[at], symbols[t:t + WINDOW].ravel()[at])[0]
+                found = network.predict(states.reshape(-1, STATE)[at], symbols.ravel()[at])[0]
                 sums += np.bincount(own[at], found, len(chunk))
             sums /= np.log(10)
             for i, (own, numbers, _) in enumerate(coded):

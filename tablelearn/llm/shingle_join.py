@@ -2,9 +2,11 @@
 
 Two sets that similar differ in few shingles, and in no more than a number d
 that follows from their sizes. So the documents are banded by size, and the hash
-range of each band is cut into d + 1 strips: at least one strip holds the same
-shingles in both documents. A tile is one strip's content in one band; only
-documents that share a tile are compared.
+range of each band is cut into more than d strips: at least one strip holds the
+same shingles in both documents. A tile is one strip's content in one band; only
+documents that share a tile are compared. Of k strips, k - d or more are equal,
+so a document can leave out its k - d - 1 lightest ones: the heaviest of the equal
+strips stays in both. That spares tiles for empty strips and single shingles.
 
 In a tile, each document is first compared with the tile's first one. Documents
 that this connects need no comparison with one another. Only tiles that still
@@ -33,7 +35,7 @@ from tablelearn.sources.workspace import materialize
 WORDS = 5
 SIMILARITY = Fraction(4, 5)
 # Largest over smallest size in a band.
-BAND = 1.5
+BAND = 2
 # Documents of one tile that one task compares with one another.
 BLOCK = 1000
 BITS_PER_SHINGLE = 2
@@ -56,8 +58,13 @@ class Bands:
             self.starts.append(max(s + 1, int(s * BAND), s * self.q // self.p))
 
     def strips(self, band: int) -> int:
+        """A quarter more than two of the band's largest documents can differ in."""
         largest = self.starts[band + 1] - 1
-        return 2 * largest * (self.q - self.p) // (self.q + self.p) + 1
+        return 2 * largest * (self.q - self.p) // (self.q + self.p) * 5 // 4 + 1
+
+    def differing(self, size: int) -> int:
+        """Shingles by which a similar document can differ at most."""
+        return size * (self.q - self.p) // self.p
 
     def of(self, size: int) -> list[int]:
         own = bisect_right(self.starts, size) - 1
@@ -68,14 +75,15 @@ class Bands:
 
 
 def tiles_of(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """The tiles of a document: for each of its bands, a hash of each strip's content."""
+    """The tiles of a document: for each of its bands, hashes of the heaviest strips' contents."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles + np.uint64(1)), dtype=np.uint64)))
     out = []
     for band in bands.of(len(shingles)):
         n = bands.strips(band)
         cuts = np.searchsorted(shingles, np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n))
-        ends = sums[np.concatenate(([0], cuts, [len(shingles)]))]
-        out.append(mixed(np.diff(ends) + mixed(np.arange(n, dtype=np.uint64) + np.uint64(band << 32))))
+        cuts = np.concatenate(([0], cuts, [len(shingles)]))
+        tiles = mixed(np.diff(sums[cuts]) + mixed(np.arange(n, dtype=np.uint64) + np.uint64(band << 32)))
+        out.append(tiles[np.lexsort((tiles, -np.diff(cuts)))[:bands.differing(len(shingles)) + 1]])
     return np.concatenate(out).view(np.int64)
 
 
@@ -136,7 +144,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
                     tiles.append(own)
                 ids.append(np.full(len(own), i, dtype=np.int64))
                 tiles.append(own)
-            if len(first) > 200_000:
+            if len(first) > 50_000:
                 first.clear()
             if ids:
                 yield pd.DataFrame({"tile": np.concatenate(tiles), "id": np.concatenate(ids)})
@@ -163,19 +171,25 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = []
-            for x, y, bits_x, bits_y in zip(batch["x"], batch["y"], batch["bits_x"], batch["bits_y"], strict=True):
-                n = np.array([len(x) // 8, len(y) // 8])
-                linked.append(bands.linked(*n, most_common(n, folded([bits_x, bits_y]), 0, slice(1, 2))[0])
-                              and bands.linked(*n, common(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))))
-            yield batch.loc[np.array(linked, dtype=bool), ["a", "b"]]
+            sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(batch["x"], batch["y"], strict=True))
+            yield batch.loc[np.array([bands.linked(len(x), len(y), common(x, y)) for x, y in sets], dtype=bool), ["a", "b"]]
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        of = lambda name, other: sets.select(F.col("id").alias(name), F.col("shingles").alias(other), F.col("bits").alias(f"bits_{other}"))
+        of = lambda name, other: sets.select(F.col("id").alias(name), F.col("shingles").alias(other))
         return pairs.join(of("b", "y"), "b").join(of("a", "x"), "a").mapInPandas(check, "a long, b long")
 
-    links = materialize(linked(shared.filter("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()), "first-links")
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            n = batch[["n_x", "n_y"]].to_numpy()
+            most = np.array([most_common(k, folded([x, y]), 0, slice(1, 2))[0] for k, x, y in zip(n, batch["bits_x"], batch["bits_y"], strict=True)], dtype=np.int64)
+            yield batch.loc[bands.q * most >= bands.p * (n.sum(1) - most), ["a", "b"]]
+
+    # The narrow bitmaps rule out most pairs before any array moves.
+    maps = lambda name, other: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{other}"), F.col("bits").alias(f"bits_{other}"))
+    first = (shared.filter("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+             .join(maps("b", "y"), "b").join(maps("a", "x"), "a").mapInPandas(near, "a long, b long"))
+    links = materialize(linked(first), "first-links")
     parts = materialize(connected_components(links), "first-components")
 
     # Tiles that hold several components: all their documents are compared, block against block.

@@ -7,6 +7,7 @@ import xxhash
 
 from tablelearn.llm.texts import words
 
+CACHED = 150_000  # words that a worker remembers
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -25,7 +26,7 @@ class ShingleHasher(dict):
         self.size = size
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > CACHED:
             self.clear()
         h = self[word] = xxhash.xxh3_64_intdigest(word)
         return h

@@ -40,7 +40,7 @@ SPACED = re.compile(r" (?:[^\W_] ){3,}[^\W_](?= )")
 # A look-alike or separator between letters, or look-alikes on both sides of one.
 DISTORTED = re.compile(r"[^\W\d_].*[0-9@$!|+(€£.\-_*~].*[^\W\d_]|[0-9@$!|+(].*[^\W\d_].*[0-9@$!|+(]", re.S)
 REPEATED = re.compile(r"(.)\1\1")
-CACHED = 500_000  # words that a worker remembers
+CACHED = 150_000  # words that a worker remembers
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 LETTERS = {c: i + 1 for i, c in enumerate(ALPHABET)}  # 0: a word's edge, 27: any other letter
 SIDE = 28
@@ -192,7 +192,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
                 (toxic if y else clean).update({c for w in meant for c in clues(w)})
                 toxic[""] += int(y)
                 clean[""] += int(not y)
-            if len(toxic) + len(clean) > 400_000:
+            if len(toxic) + len(clean) > 200_000:
                 yield tallied(toxic, clean)
                 toxic.clear(), clean.clear()
         yield tallied(toxic, clean)
