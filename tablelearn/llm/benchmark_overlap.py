@@ -137,12 +137,12 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **settings) -> DataFrame:
     """`docs` with the covered words, and what stands between them, cut from the text."""
     docs, own = shielded(docs, RESULTS)
-    found = find_overlap(docs, benchmark, text, **settings)
+    found, columns = find_overlap(docs, benchmark, text, **settings), docs.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch[text] = [without(t, list(s)) for t, s in zip(batch[text], batch["hit_spans"], strict=True)]
-            yield batch[docs.columns]
+            yield batch[columns]
 
     return found.mapInPandas(cut, docs.schema).select(*own)
 

@@ -62,9 +62,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for word in SENSITIVE.finditer(text):
         # Each sensitive word opens a stretch of text; stretches that overlap are searched once.
         for m in CANDIDATE.finditer(text, max(at, word.start() - NEAR, 0), min(len(text), word.end() + NEAR + 512)):
-            at = m.end()
             start, end = m.span()
-            if start > word.end() + NEAR or any(s < end and start < e for _, s, e in base):
+            if start > word.end() + NEAR:
+                break
+            at = end
+            if any(s < end and start < e for _, s, e in base):
                 continue
             around = text[max(0, start - AROUND):start] + " " + text[end:end + AROUND]
             if novelty(m[0], around) >= LEAST_NOVELTY:
