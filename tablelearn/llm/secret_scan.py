@@ -28,8 +28,8 @@ KINDS = ("assign", "access", "hex", "novel")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
 SENSITIVE = re.compile(r"auth|bearer|credential|passw|pwd|private|secret|token|signature|api.?key|access.?key", re.I | re.A)
 NEAR, AROUND = 60, 2000
-# A random base64 character needs 6 of 8 bits, a hexadecimal one 4.
-LEAST_NOVELTY = 0.45
+# Short strings are stored as they are unless parts of them are known, so a random one costs its whole length.
+LEAST_NOVELTY = 0.9
 IDENTIFIERS = (
     "abstract access account address application array async auth await boolean buffer bytes cache callback char class client "
     "config connection const context controller count create data database default delete double encode error event exception "
@@ -38,14 +38,16 @@ IDENTIFIERS = (
     "model module name new node null number object options output package parameter parse password path port private property "
     "protected provider public query read request response result return schema secret self server service session set size source "
     "static status stream string struct table target test this thread time timestamp token true type undefined update url user util "
-    "value var version view void while write www xml yield 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-).encode()
+    "value var version view void while write www xml yield"
+)
+# As they stand in names: user_id, and User-Id.
+DICTIONARY = (IDENTIFIERS.title().replace(" ", "-") + " " + IDENTIFIERS.replace(" ", "_") + " ").encode()
 
 
 def novelty(string: str, around: str) -> float:
     """Bytes that the string adds when it is compressed after its surroundings, per byte of it."""
     own = string.encode()
-    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed = zstandard.ZstdCompressionDict(DICTIONARY + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False).compress
     return (len(compress(own)) - len(compress(b""))) / len(own)
 
