@@ -41,22 +41,13 @@ def vocabulary_table(df: DataFrame, cols, weight: str | None = None) -> DataFram
     return value_counts(df, cols, weight).withColumn("code", (F.row_number().over(order) - 1).cast("double"))
 
 
-# Most distinct values a vocabulary may hold; a column with more is not a category.
-MAX_VOCABULARY = 100_000
-
-
-def learn_vocabularies(df: DataFrame, cols, weight: str | None = None, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def learn_vocabularies(df: DataFrame, cols, weight: str | None = None) -> dict[str, list[str]]:
     """Column name -> values in code order (descending count, ties by ascending value).
 
-    Only the counts table reaches the driver, and it is bounded: more than
-    `max_values` distinct values per column on average raises instead of
-    filling the driver. Ranking happens there, on that bounded table.
+    Only the counts reach the driver, where a fitted encoder holds every value anyway.
     """
     cols = list(cols)
-    limit = max_values * len(cols)
-    rows = value_counts(df, cols, weight).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {max_values} distinct values per column in {cols}")
+    rows = value_counts(df, cols, weight).collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column"], -r["n"], r["value"])):
         out[r["column"]].append(r["value"])

@@ -57,7 +57,7 @@ def random_forest(num_trees: int = 10, max_depth: int = 5, max_bins: int = 32, *
     """Bagged Gini trees, sqrt(d) features tried per node."""
     return RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-        featureSubsetStrategy="auto", bootstrap=True, seed=kw.pop("seed", SEED), **kw,
+        featureSubsetStrategy="sqrt", bootstrap=True, seed=kw.pop("seed", SEED), **kw,
     )
 
 
@@ -133,10 +133,10 @@ class CategoryModel:
         return encode.to_array("probability")[self.labels.index(value)]
 
 
-def category_stages(vocab: dict, features, label: str) -> list:
+def category_stages(vocab: dict, features, label: str, handle_invalid: str = "error") -> list:
     return [
         clean_stage(features),
-        encode.category_indexer(vocab, features, suffix=INDEX_SUFFIX, input_suffix=CLEAN_SUFFIX),
+        encode.category_indexer(vocab, features, suffix=INDEX_SUFFIX, input_suffix=CLEAN_SUFFIX, handle_invalid=handle_invalid),
         encode.label_indexer(vocab[label], input_col=label, output_col="label"),
         encode.assembler([f + INDEX_SUFFIX for f in features]),
     ]
@@ -150,6 +150,7 @@ def fit_category_classifier(
     vocab_from: DataFrame | None = None,
     vocab: dict | None = None,
     weight: str | None = None,
+    handle_invalid: str = "error",
 ) -> CategoryModel:
     """Fit clean -> encode -> assemble -> estimator -> decode as one PipelineModel.
 
@@ -157,7 +158,10 @@ def fit_category_classifier(
     `compress`). Vocabularies come from `vocab`, else are learned on
     `vocab_from`, else on `train`; the most frequent value gets code 0,
     ties go to the smaller value. Compressible estimators are fitted on
-    compressed rows; the others need raw rows.
+    compressed rows; the others need raw rows. A feature may have as many
+    values as the estimator's maxBins. With `handle_invalid="keep"` the model
+    scores rows with unknown feature values, as one further category, which
+    counts towards maxBins.
     """
     features = tuple(features)
     if vocab is None:
@@ -166,10 +170,7 @@ def fit_category_classifier(
     for f in features + (label,):
         if not vocab.get(f):
             raise ValueError(f"no values to learn a vocabulary for {f}")
-    max_bins = max(32, *(len(vocab[f]) for f in features))
-    if estimator.hasParam("maxBins") and estimator.getMaxBins() < max_bins:
-        estimator = estimator.copy({estimator.maxBins: max_bins})
-    prefix = PipelineModel(category_stages(vocab, features, label))
+    prefix = PipelineModel(category_stages(vocab, features, label, handle_invalid))
     if weight is None and compressible(estimator):
         train, weight = compress(train.select(*features, label), features + (label,)), WEIGHT
     if weight is not None:

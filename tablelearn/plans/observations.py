@@ -15,7 +15,7 @@ from tablelearn.operators import encode
 from tablelearn.operators import metrics as M
 from tablelearn.operators.weather_rows import current_observations, model_rows, split_rows, with_clean, with_split
 from tablelearn.sources.files import OBS_SCHEMA, read_table, write_table
-from tablelearn.sources.workspace import new_folder
+from tablelearn.sources.workspace import materialize, new_folder
 
 FEED = "weather_obs"
 
@@ -140,7 +140,7 @@ def index_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """obs_id, the four feature codes as one vector, and the play code."""
-    rows = model_rows(feed(spark, folder))
+    rows = materialize(model_rows(feed(spark, folder)).select("obs_id", *W.COLUMNS), "model-rows")
     vocab = encode.learn_vocabularies(rows, W.COLUMNS)
     stages = [
         encode.category_indexer(vocab, W.FEATURES),
@@ -155,7 +155,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Play codes and a stand-in prediction (sunny -> code 1), decoded back to text."""
-    rows = model_rows(feed(spark, folder))
+    rows = materialize(model_rows(feed(spark, folder)).select("obs_id", "outlook", W.LABEL), "model-rows")
     labels = encode.learn_vocabularies(rows, [W.LABEL])[W.LABEL]
     coded = encode.label_indexer(labels, W.LABEL, "label_code").transform(rows.select("obs_id", "outlook", W.LABEL))
     coded = coded.withColumn("prediction_code", F.when(F.col("outlook") == "sunny", 1.0).otherwise(0.0))
@@ -189,23 +189,15 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("side", W.LABEL, "n", (F.col("n") / F.sum("n").over(Window.partitionBy("side"))).alias("share"))
 
 
-def training_majority(counts: DataFrame, label: str = W.LABEL) -> DataFrame:
-    """One-row table: the most frequent training label (ties: the smaller value)."""
-    train = counts.where(F.col("side") == "train")
-    return train.orderBy(F.col("n").desc(), F.col(label)).limit(1).select(F.col(label).alias("majority"))
-
-
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy on test rows of always predicting the training majority (ties: 'no')."""
-    counts = with_split(model_rows(feed(spark, folder))).groupBy("side", W.LABEL).agg(F.count(F.lit(1)).alias("n"))
-    majority = training_majority(counts).scalar()
-    test = counts.where(F.col("side") == "test")
-    n = F.sum("n")
-    return test.agg(
-        majority.alias("majority"),
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("n_test"),
-        (F.sum(F.when(F.col(W.LABEL) == majority, F.col("n")).otherwise(0)) / n).alias("accuracy"),
-    )
+    # One row per label; the table of labels is as small as the vocabulary.
+    counts = with_split(model_rows(feed(spark, folder))).groupBy(W.LABEL).agg(
+        F.count_if(F.col("side") == "train").alias("n_train"), F.count_if(F.col("side") == "test").alias("n_test"))
+    best = F.min_by(F.struct(W.LABEL, "n_test"), F.struct(-F.col("n_train"), F.col(W.LABEL)))
+    return counts.agg(best.alias("best"), F.coalesce(F.sum("n_test"), F.lit(0)).alias("n_test"), F.max("n_train").alias("most")).select(
+        F.when(F.col("most") > 0, F.col(f"best.{W.LABEL}")).alias("majority"), "n_test",
+        F.when(F.col("most") > 0, F.col("best.n_test") / F.nullif("n_test", F.lit(0))).alias("accuracy"))
 
 
 def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,7 +175,8 @@ def naive_bayes_class_stats(spark: SparkSession, folder: str) -> DataFrame:
         w = F.col(WEIGHT)
         aggs = [F.sum(w).cast("bigint").alias("n")]
         aggs += [F.sum(encode.code_of(data.vocab[f], f) * w).alias(f"s_{f}") for f in FEATURES]
-        return t.groupBy(LABEL).agg(*aggs)
+        stats = t.groupBy(LABEL).agg(*aggs)
+        return spark.createDataFrame(stats.collect(), stats.schema)  # a row per class, taken while the rows are cached
 
 
 # ---------------------------------------------------------------- pipelines, scoring, persistence

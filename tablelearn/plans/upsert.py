@@ -1,15 +1,15 @@
 """Merge the observation feed into a current-state table, one ingestion day at a time.
 
-The target is a batch table (see `sources.batch_table`). Each run applies
-the pending ingestion days in date order (all of them, or the next
-`max_days`) as one batch partition named by its last day, holding the
-latest delivery per obs_id among those days. The current state is, per
-obs_id, the row with the greatest ingested_at over all batches. Because
-"latest wins" does not depend on the order, grouping or repetition of
-merges, applying a day twice, one day per run, or many days in one run all
-give the same table. Progress is a marker per run under `_progress`, written
-after the run's data, so a stopped run resumes at the first unmarked day; a
-half-written run is simply written again.
+The target is a batch table (see `sources.batch_table`) with one partition per
+ingestion day, which holds the day's latest delivery per obs_id. The current
+state is, per obs_id, the row with the greatest ingested_at over all days.
+
+A run starts at the last applied day and writes it again, because more of it may
+have arrived since; so the feed given to a run must hold the whole of that day.
+Applying a day twice, one day per run, or many days in one run all give the same
+table. Progress is a marker per run under `_progress`, written after the run's
+data, so a stopped run resumes where it was. `fold_days` rewrites a table that
+has gathered many days as one partition.
 """
 
 from __future__ import annotations
@@ -35,31 +35,40 @@ def last_applied(spark: SparkSession, table: str):
         return None
 
 
+def _mark(spark: SparkSession, table: str, last) -> None:
+    spark.createDataFrame([(last,)], "last_day date").write.mode("overwrite").parquet(
+        f"{table}/_progress/day={last.isoformat()}")
+
+
 def apply_day_batches(spark: SparkSession, feed: DataFrame, table: str, max_days: int | None = None):
-    """Apply the pending ingestion days (all, or the next `max_days`) and return the last applied day."""
+    """Apply the last applied day again and the later ones (all, or the next `max_days`); return the last day applied."""
     done = last_applied(spark, table)
     rows = feed.withColumn(DAY, W.utc_date("ingested_at"))
     if done is not None:
-        rows = rows.where(F.col(DAY) > F.lit(done))
-    # The pending days are a calendar-bounded list; read only ingested_at to find them.
-    days = sorted(r[0] for r in rows.select(DAY).distinct().collect())
-    if max_days is not None:
-        days = days[:max_days]
-        rows = rows.where(F.col(DAY).isin(days))
-    if not days:
+        rows = rows.where(F.col(DAY) >= F.lit(done))
+    # The days are a calendar-bounded list; read only ingested_at to find them.
+    found = sorted(r[0] for r in rows.select(DAY).distinct().collect())
+    days = [d for d in found if d != done][:max_days]
+    if not found:
         return done
-    last = days[-1]
-    # The latest delivery per obs_id over the applied days; the dedup plans a
-    # map-side limit before its shuffle, so copies of a hot observation
-    # collapse in every task.
-    batch = latest_per_key(rows, "obs_id", "ingested_at").drop(DAY).withColumn(BT.BATCH, F.lit(last.isoformat()))
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if max_days is not None:
+        rows = rows.where(F.col(DAY).isin([*days, *([done] if done else [])]))
+    # Copies of a hot observation collapse in every task before the shuffle. Rebalancing
+    # by day then gives each day few files, and splits a day that is large.
+    batch = latest_per_key(rows, [DAY, "obs_id"], "ingested_at").withColumn(BT.BATCH, F.col(DAY).cast("string")).drop(DAY)
+    (batch.hint("rebalance", BT.BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BT.BATCH).parquet(table))
-    spark.createDataFrame([(last,)], "last_day date").write.mode("overwrite").parquet(
-        f"{table}/_progress/day={last.isoformat()}")
+    last = days[-1] if days else done
+    _mark(spark, table, last)
     return last
 
 
+def fold_days(spark: SparkSession, table: str, out: str) -> None:
+    """Write the table's current state to `out` as one partition; later runs can go on there."""
+    BT.compact_latest(spark, table, out, "obs_id", "ingested_at", batch_id="folded")
+    _mark(spark, out, last_applied(spark, table))
+
+
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per obs_id: the delivery with the greatest ingested_at, columns as delivered."""
     return BT.latest(spark, table, "obs_id", "ingested_at").select(

@@ -25,21 +25,14 @@ def write_batch(df: DataFrame, path: str, batch_id) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def latest(spark: SparkSession, path: str, key: str, order_col: str) -> DataFrame:
     """Current state of a keyed table: per key, the row with the greatest `order_col`."""
-    return latest_per_key(read_batches(spark, path), key, order_col).drop(BATCH)
+    return latest_per_key(spark.read.parquet(path), key, order_col).drop(BATCH)
 
 
 def summed(spark: SparkSession, path: str, keys, measures) -> DataFrame:
     """Current state of an additive table: per key, the sum of every batch's deltas."""
-    t = read_batches(spark, path)
+    t = spark.read.parquet(path)
     return t.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 

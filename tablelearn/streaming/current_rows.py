@@ -1,85 +1,28 @@
-"""Keep each observation's current row in streaming state and emit changes.
+"""Keep each observation's current row in streaming state.
 
-`current_row_changes` groups a stream by key (obs_id) with Spark's
-`transformWithState`. The state of a key is its current row: the delivery
-with the greatest order value (ingested_at) seen so far. When a micro-batch
-brings a later delivery, the operator emits the old row with sign -1 and
-the new row with sign +1, so downstream counts can move an observation from
-one group to another when it is corrected. Exact re-deliveries and older
-deliveries change nothing and emit nothing.
-
-The state lives in the RocksDB state store, one small value per key, so it
-grows with the number of observations without holding them in memory. The
-Python step only compares a few values per key; every column it carries is
-computed by Spark before it, and all aggregation after it is done by Spark.
+`current_rows` groups a stream by key and keeps the delivery with the greatest
+order value, with built-in aggregates: copies of one observation are combined
+before the shuffle, and the state (RocksDB) is one small row per key. Each
+micro-batch emits the rows of the keys it touched. A sink that keeps the latest
+row per key can be counted at any time, corrections included.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-class CurrentRow(StatefulProcessor):
-    """Per key: keep the latest (ts, payload); emit -1/+1 rows when it changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", "ts long, payload string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        best = None
-        for r in rows:
-            if best is None or r.ts > best.ts:
-                best = r
-        if best is None:
-            return
-        old = self.current.get()  # None for a key seen for the first time (one state call, not two)
-        if old is not None and best.ts <= old[0]:
-            return
-        self.current.update((best.ts, best.payload))
-        if old is not None:
-            yield Row(k=key[0], sign=-1, payload=old[1])
-        yield Row(k=key[0], sign=1, payload=best.payload)
-
-    def close(self) -> None:
-        pass
-
-
-# The processor is shipped to Python workers by value, so they need no copy
-# of this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def current_row_changes(stream: DataFrame, key: str, order: Column, payload: dict[str, Column]) -> DataFrame:
-    """(key, sign, payload columns as strings) for every change of a key's current row.
-
-    `payload` maps output names to expressions over the stream's rows. Values
-    travel as strings (null kept) and should be cast back by the caller.
-    Start the query inside `state_store_session` so its checkpoint uses the
-    RocksDB state store.
-    """
-    names = list(payload)
-    prepared = stream.select(
-        F.col(key).alias("k"),
-        order.cast("long").alias("ts"),
-        F.to_json(F.struct(*[payload[n].cast("string").alias(n) for n in names])).alias("payload"),
-    )
-    changes = prepared.groupBy("k").transformWithState(
-        CurrentRow(), "k long, sign int, payload string", "Append", "None"
-    )
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return changes.select(
-        F.col("k").alias(key), "sign", F.from_json("payload", schema).alias("p")
-    ).select(key, "sign", *[F.col(f"p.`{n}`").alias(n) for n in names])
+def current_rows(stream: DataFrame, key: str, order: str, payload: dict[str, Column]) -> DataFrame:
+    """(key, order, payload columns) of each key's latest delivery; for update mode."""
+    row = F.struct(*[c.alias(name) for name, c in payload.items()])
+    return (stream.groupBy(key).agg(F.max(order).alias(order), F.max_by(row, order).alias("_row"))
+            .select(key, order, "_row.*"))
 
 
 @contextmanager

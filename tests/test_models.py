@@ -110,3 +110,18 @@ def test_logistic_and_linear_laws(spark):
     lm = lin.stages[-1]
     for r in lin.transform(df).select("salary", "age", "prediction").collect():
         assert abs(r["prediction"] - (lm.intercept + lm.coefficients[0] * r["salary"] + lm.coefficients[1] * r["age"])) < 1e-9
+
+
+def test_bins_are_the_callers(spark):
+    rows = spark.createDataFrame([(f"v{i % 40}", "yes" if i % 3 else "no") for i in range(400)], "colour string, play string")
+    with pytest.raises(Exception, match="maxBins"):
+        L.fit_category_classifier(rows, L.decision_tree(max_bins=32), ["colour"], "play")
+    assert L.fit_category_classifier(rows, L.decision_tree(max_bins=40), ["colour"], "play").score(rows).count() == 400
+    few = rows.where("colour < 'v14'")
+    model = L.fit_category_classifier(few, L.decision_tree(max_bins=8), ["colour"], "play", handle_invalid="keep")
+    assert model.model.stages[-2].getMaxBins() == 8
+    assert model.score(rows).where("outputLabel IS NULL").count() == 0  # values it never saw are scored, too
+
+
+def test_one_tree_tries_a_share_of_the_features_too():
+    assert L.random_forest(num_trees=1).getFeatureSubsetStrategy() == "sqrt"

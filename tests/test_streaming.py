@@ -129,6 +129,40 @@ def test_upsert_one_day_at_a_time_resumes_and_equals_one_go(spark, tmp_path):
     assert [(r[0], r[3]) for r in a] == [(r[0], r[3]) for r in want]
 
 
+def test_upsert_takes_rows_that_arrive_later_on_an_applied_day(spark, tmp_path):
+    # Made-up feed: the job runs at noon on 3 March and again at night.
+    table = str(tmp_path / "state")
+    noon = [r for r in FILE1 + FILE2 if r[3] < ts(3, 5)]
+    upsert.apply_day_batches(spark, spark.createDataFrame(noon, SCHEMA), table)
+    assert upsert.apply_day_batches(spark, spark.createDataFrame(FILE1 + FILE2, SCHEMA), table) == dt.date(2026, 3, 3)
+    want = sorted((r[0], r[3], r[8]) for r in current(FILE1 + FILE2).values())
+    state = lambda t: sorted((r["obs_id"], r["ingested_at"], r["play"]) for r in upsert.current_state(spark, t).collect())
+    assert state(table) == want
+    folded = str(tmp_path / "folded")
+    upsert.fold_days(spark, table, folded)
+    assert state(folded) == want
+    upsert.apply_day_batches(spark, spark.createDataFrame(all_rows(), SCHEMA), folded)
+    assert state(folded) == sorted((r[0], r[3], r[8]) for r in current(all_rows()).values())
+
+
+def test_current_rows_run_without_python(spark):
+    from tablelearn.streaming.current_rows import current_rows
+
+    rows = current_rows(spark.createDataFrame(all_rows(), SCHEMA), "obs_id", "ingested_at", {"play": F.col("play")})
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {r["obs_id"]: r["play"] for r in rows.collect()} == {k: r[8] for k, r in current(all_rows()).items()}
+
+
+def test_stream_source_is_the_exact_table(spark, tmp_path):
+    for name in ("weather_obs.parquet", "weather_obs.parquet_old"):
+        land(spark, str(tmp_path), name, FILE1)
+    J.ingest_observations(spark, J.table_source(str(tmp_path), "weather_obs"), str(tmp_path / "t"), str(tmp_path / "ck"))
+    files = spark.read.parquet(str(tmp_path / "t")).count()
+    assert files == 3
+    J.station_daily_counts(spark, J.table_source(str(tmp_path), "weather_obs"), str(tmp_path / "c"), str(tmp_path / "ck2"))
+    assert sum(r["n_obs"] for r in J.read_station_daily_counts(spark, str(tmp_path / "c")).collect()) == 2
+
+
 def test_score_stream_drops_obs_whose_latest_row_is_invalid(spark, tmp_path):
     from tablelearn.operators import learners as L
     from tablelearn.sources import models as persist
@@ -177,6 +211,8 @@ def test_late_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     src, table, ck = str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "ck")
     os.makedirs(src)
     first = [(1, 10, ts(2, 1), ts(2, 1), "hot", "sunny", "high", "false", "no", None),
+             (1, 10, ts(2, 1), ts(2, 1), "hot", "sunny", "high", "false", "no", None),   # re-delivery: counts once
+             (1, 10, ts(2, 1), ts(2, 2), "hot", "sunny", "high", "false", "yes", None),  # correction: counts once
              (2, 10, ts(5, 1), ts(5, 1), "hot", "sunny", "high", "false", "no", None)]
     late = [(3, 10, ts(2, 1), ts(6, 1), "hot", "sunny", "high", "false", "no", None),   # 3 days behind: dropped
             (4, 10, ts(9, 1), ts(9, 1), "hot", "sunny", "high", "false", "no", None)]
