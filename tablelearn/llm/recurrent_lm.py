@@ -36,6 +36,7 @@ HEAD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 16, 32, 16
 HEAD = HEAD_CLASSES * CLASS_WORDS
 CLASSES = HEAD_CLASSES + TAIL_CLASSES
 LEXICON = 100_000  # words whose counts every worker holds
+HELD_WORDS = 300_000  # counts that a worker gathers before it hands them on
 STATE, LANES, WINDOW, RATE = 16, 256, 16, 0.01
 CHUNK = 2_000_000  # tokens that a worker lays out side by side
 
@@ -53,10 +54,11 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
             for t in batch[text]:
                 counts.update(words(t))
             counts[END] += len(batch)
-            if len(counts) > 500_000:
+            if len(counts) > HELD_WORDS:
                 yield table(counts)
                 counts.clear()
-        yield table(counts)
+        if counts:
+            yield table(counts)
 
     def table(counts: Counter[bytes]) -> pd.DataFrame:
         return pd.DataFrame({"h": np.array([xxhash.xxh3_64_intdigest(w) for w in counts], dtype=np.uint64).view(np.int64),

@@ -41,6 +41,7 @@ SPACED = re.compile(r" (?:[^\W_] ){3,}[^\W_](?= )")
 DISTORTED = re.compile(r"[^\W\d_].*[0-9@$!|+(€£.\-_*~].*[^\W\d_]|[0-9@$!|+(].*[^\W\d_].*[0-9@$!|+(]", re.S)
 REPEATED = re.compile(r"(.)\1\1")
 CACHED = 150_000  # words that a worker remembers
+HELD_CLUES = 200_000  # counts that a worker gathers before it hands them on
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 LETTERS = {c: i + 1 for i, c in enumerate(ALPHABET)}  # 0: a word's edge, 27: any other letter
 SIDE = 28
@@ -192,10 +193,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
                 (toxic if y else clean).update({c for w in meant for c in clues(w)})
                 toxic[""] += int(y)
                 clean[""] += int(not y)
-            if len(toxic) + len(clean) > 200_000:
+            if len(toxic) + len(clean) > HELD_CLUES:
                 yield tallied(toxic, clean)
                 toxic.clear(), clean.clear()
-        yield tallied(toxic, clean)
+        if toxic or clean:
+            yield tallied(toxic, clean)
 
     counts = sample.mapInPandas(count, "clue string, toxic long, clean long").groupBy("clue").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
