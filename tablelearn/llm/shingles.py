@@ -7,7 +7,7 @@ import xxhash
 
 from tablelearn.llm.texts import words
 
-CACHED = 150_000  # words that a worker remembers
+CACHED = 80_000  # words that a worker remembers
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 

@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows per Arrow batch for text tables. Texts can hold over 100,000 characters, so a
 # worker must not be handed Spark's default of 10,000 rows at once.
-TEXT_ROWS_PER_BATCH = 500
+TEXT_ROWS_PER_BATCH = 250
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

@@ -40,8 +40,8 @@ SPACED = re.compile(r" (?:[^\W_] ){3,}[^\W_](?= )")
 # A look-alike or separator between letters, or look-alikes on both sides of one.
 DISTORTED = re.compile(r"[^\W\d_].*[0-9@$!|+(€£.\-_*~].*[^\W\d_]|[0-9@$!|+(].*[^\W\d_].*[0-9@$!|+(]", re.S)
 REPEATED = re.compile(r"(.)\1\1")
-CACHED = 150_000  # words that a worker remembers
-HELD_CLUES = 200_000  # counts that a worker gathers before it hands them on
+CACHED = 80_000  # words that a worker remembers
+HELD_CLUES = 100_000  # counts that a worker gathers before it hands them on
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 LETTERS = {c: i + 1 for i, c in enumerate(ALPHABET)}  # 0: a word's edge, 27: any other letter
 SIDE = 28
