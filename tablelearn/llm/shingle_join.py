@@ -187,8 +187,10 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
 
     # The narrow bitmaps rule out most pairs before any array moves.
     maps = lambda name, other: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{other}"), F.col("bits").alias(f"bits_{other}"))
-    first = (shared.filter("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-             .join(maps("b", "y"), "b").join(maps("a", "x"), "a").mapInPandas(near, "a long, b long"))
+    # They are written, since two Python steps in one task would need twice the workers, and Spark keeps those.
+    first = materialize(
+        shared.filter("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+        .join(maps("b", "y"), "b").join(maps("a", "x"), "a").mapInPandas(near, "a long, b long"), "likely-links")
     links = materialize(linked(first), "first-links")
     parts = materialize(connected_components(links), "first-components")
 
