@@ -22,6 +22,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", help="<module>.<function> in tablelearn.plans, e.g. weather_files.play_tree_app")
     parser.add_argument("folder", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
+    parser.add_argument("--model-dir", help="save the fitted model here, for jobs that save one (must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
@@ -29,7 +30,7 @@ def main(argv=None) -> None:
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"tablelearn.plans.{module_name}"), func_name)
     spark = SparkSession.builder.appName(f"tablelearn {args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    result = job(spark, args.folder)
+    result = job(spark, args.folder, **({"model_dir": args.model_dir} if args.model_dir else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
