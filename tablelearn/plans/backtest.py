@@ -75,7 +75,7 @@ def feature_label_association(spark: SparkSession, folder: str) -> DataFrame:
             plays[r[W.LABEL]] += r[L.WEIGHT]
         chi2 = sum((pairs[v, p] - values[v] * plays[p] / n) ** 2 / (values[v] * plays[p] / n) for v in values for p in plays)
         least = min(len(values), len(plays)) - 1
-        dof = max(0, (len(values) - 1) * (len(plays) - 1))
+        dof = (len(values) - 1) * (len(plays) - 1) if least > 0 else 0
         chi2 = chi2 if dof else 0.0
         results.append((f, int(n), float(chi2), dof, chi_squared_tail(chi2, dof), min(1.0, math.sqrt(chi2 / (n * least))) if dof else None))
     return spark.createDataFrame(results, "feature string, n bigint, chi2 double, dof int, p_value double, cramers_v double")
