@@ -1,8 +1,9 @@
 """Remove passages that repeat across a corpus, by windows of three lines.
 
-Texts are cut into lines, and lines of over 16 words are wrapped every 16 words,
-so that a long passage is found whether or not it has line breaks. Every three
-consecutive lines that aren't blank are hashed. Of each window the first
+Texts are cut into lines, and long lines are wrapped where a sentence or clause
+ends, or after 16 words. So the wrapping follows from the words themselves, and a
+long passage is cut alike wherever in a line it begins. Every three consecutive
+lines that aren't blank are hashed. Of each window the first
 occurrence (by document key, then position) stays; the lines that later ones
 cover are merged and removed.
 """
@@ -16,8 +17,9 @@ from tablelearn.llm.texts import identity, small
 from tablelearn.sources.workspace import materialize
 
 WINDOW = 3
-# Up to 16 words of one line with its line break, a blank line, or blanks at the end. The matches add up to the text.
-LINE = r"(?:[^\S\n]*+\S++){1,16}+[^\S\n]*+\n?+|[^\S\n]*+\n|[^\S\n]++"
+# Four words of one line, and up to 12 more until one ends in a stop, with the line break; a blank line; or blanks at
+# the end. The matches add up to the text.
+LINE = r"(?:[^\S\n]*+\S++){1,4}+(?:(?<![.!?,;:])[^\S\n]*+\S++){0,12}+[^\S\n]*+\n?+|[^\S\n]*+\n|[^\S\n]++"
 
 
 def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -83,8 +83,8 @@ class Vocabulary(dict):
         """Symbols of a text's words and its end (below HEAD: the word, from there: its tail class), numbers, and the rarer words."""
         found = [*words(text), END]
         numbers = np.fromiter(map(self.get, found, repeat(-1)), dtype=np.int32, count=len(found))
-        symbols = np.where(numbers < HEAD, numbers, HEAD + self.classes[numbers])
-        at = np.flatnonzero(numbers < 0)
+        symbols, tail, at = numbers.copy(), numbers >= HEAD, np.flatnonzero(numbers < 0)
+        symbols[tail] = HEAD + self.classes[numbers[tail]]
         rare = [found[i] for i in at.tolist()]
         symbols[at] = [HEAD + tail_class(w) for w in rare]
         return symbols, numbers, rare
