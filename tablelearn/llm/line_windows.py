@@ -44,8 +44,9 @@ def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             array(struct(xxhash64('whole', transform(_solid, x -> x.h)) as window, _solid[0].at as first, element_at(_solid, -1).at as last))
         END""")
     found = materialize(
-        lined.select("_key", "_hash", solid.alias("_solid")).dropDuplicates(["_key", "_hash"])
-        .select("_key", "_hash", F.explode(windows).alias("w")).select("_key", "_hash", "w.*"), "line-windows")
+        lined.select("_key", "_hash", solid.alias("_solid"))
+        # Spark would put a filter before a plain explode, and cut every text into lines for that as well.
+        .select("_key", "_hash", F.explode_outer(windows).alias("w")).filter("w IS NOT NULL").select("_key", "_hash", "w.*"), "line-windows")
     place = F.struct("_key", "_hash", "first")
     repeated = materialize(
         found.groupBy("window").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
@@ -54,7 +55,7 @@ def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
            & (F.col("first") < F.col("kept.first") + WINDOW))
     covered = materialize(
         found.join(small(repeated), "window").filter(~own).groupBy("_key", "_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_covered")), "covered-lines")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_covered")), "covered-lines")
     # The lines stand in for the text, so the join moves each text once.
     cut = lined.withColumn("_null", F.col(text).isNull()).drop(text).join(covered, ["_key", "_hash"], "left")
     kept = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _covered), i -> _lines[i])")
