@@ -264,6 +264,9 @@ def invalid_feature_quarantine(spark: SparkSession, folder: str, out: str | None
     return spark.read.parquet(out).select("obs_id", "ingested_at", "reason")
 
 
+CLEAN_SCHEMA = "obs_id BIGINT, station_id BIGINT, observed_at TIMESTAMP, month DATE, " + ", ".join(f"{c} STRING" for c in W.COLUMNS)
+
+
 def clean_observations(obs: DataFrame) -> DataFrame:
     """Model rows with a time, clean values and their UTC month; remarks dropped."""
     rows = model_rows(obs, need_time=True)
@@ -286,5 +289,10 @@ def observation_clean_write(spark: SparkSession, folder: str, out: str | None =
     """Write the clean model rows partitioned by month and read the table back."""
     out = out or new_folder(spark, "observations-clean")
     write_clean_observations(feed(spark, folder), out)
-    t = spark.read.parquet(out)
-    return t.select("obs_id", "station_id", "observed_at", F.col("month").cast("date").alias("month"), *W.COLUMNS)
+    return read_clean_observations(spark, out)
+
+
+def read_clean_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `write_clean_observations` wrote; its declared schema lets it be empty."""
+    t = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    return t.select("obs_id", "station_id", "observed_at", "month", *W.COLUMNS)

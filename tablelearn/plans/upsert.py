@@ -71,7 +71,7 @@ def fold_days(spark: SparkSession, table: str, out: str) -> None:
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per obs_id: the delivery with the greatest ingested_at, columns as delivered."""
-    return BT.latest(spark, table, "obs_id", "ingested_at").select(
+    return BT.latest(spark, table, "obs_id", "ingested_at", OBS_SCHEMA).select(
         "obs_id", "station_id", "observed_at", "ingested_at", *W.COLUMNS, "remarks")
 
 

@@ -25,9 +25,13 @@ def write_batch(df: DataFrame, path: str, batch_id) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def latest(spark: SparkSession, path: str, key: str, order_col: str) -> DataFrame:
-    """Current state of a keyed table: per key, the row with the greatest `order_col`."""
-    return latest_per_key(spark.read.parquet(path), key, order_col).drop(BATCH)
+def latest(spark: SparkSession, path: str, key: str, order_col: str, schema: str | None = None) -> DataFrame:
+    """Current state of a keyed table: per key, the row with the greatest `order_col`.
+
+    With the declared `schema` of its columns, a table without any row can be read as well.
+    """
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, {BATCH} STRING")
+    return latest_per_key(reader.parquet(path), key, order_col).drop(BATCH)
 
 
 def summed(spark: SparkSession, path: str, keys, measures) -> DataFrame:

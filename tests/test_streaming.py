@@ -11,7 +11,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.plans import upsert
+from tablelearn.plans import observations, upsert
+from tablelearn.sources import batch_table
+from tablelearn.sources.files import OBS_SCHEMA
 from tablelearn.streaming import jobs as J
 
 SCHEMA = J.OBS_SCHEMA
@@ -227,8 +229,6 @@ def test_late_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
 
 
 def test_clean_write_replaces_only_months_present(spark, tmp_path):
-    from tablelearn.plans import observations
-
     out = str(tmp_path / "clean")
     march = [(1, 10, ts(2, 1), ts(2, 2), " Hot", "sunny", "HIGH", "false", "no", None),
              (2, 10, ts(3, 1), ts(3, 2), "mild", "rain", "normal", "true", "yes", None)]
@@ -256,3 +256,11 @@ def test_compacted_tables_read_the_same(spark, tmp_path):
     BT.compact_summed(spark, summed, summed + "-c", ["g"], ["n"])
     got = sorted(tuple(r) for r in BT.summed(spark, summed + "-c", ["g"], ["n"]).collect())
     assert got == sorted(tuple(r) for r in BT.summed(spark, summed, ["g"], ["n"]).collect()) == [("x", 1), ("y", 1)]
+
+
+def test_stored_tables_without_rows_can_be_read(spark, tmp_path):
+    none = spark.createDataFrame([], OBS_SCHEMA)
+    observations.write_clean_observations(none, str(tmp_path / "clean"))
+    assert observations.read_clean_observations(spark, str(tmp_path / "clean")).count() == 0
+    batch_table.write_batch(none, str(tmp_path / "state"), "2024-01-01")
+    assert upsert.current_state(spark, str(tmp_path / "state")).count() == 0
