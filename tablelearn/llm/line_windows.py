@@ -1,15 +1,18 @@
 """Remove passages that repeat across a corpus, by windows of three lines.
 
-Texts are cut into lines, and long lines are wrapped where a sentence or clause
-ends, or after 16 words. So the wrapping follows from the words themselves, and a
-long passage is cut alike wherever in a line it begins. Every three consecutive
-lines that aren't blank are hashed. Of each window the first
-occurrence (by document key, then position) stays; the lines that later ones
-cover are merged and removed.
+Texts are cut into lines, and lines of over 16 words are wrapped after the words
+whose hash is the least among their neighbours, where words that end a sentence
+or clause have lesser hashes than all others. So the wrapping follows from the
+words themselves, and a long passage is cut alike wherever in a line it begins,
+with or without punctuation. Every three consecutive lines that aren't blank are
+hashed. Of each window the first occurrence (by document key, then position)
+stays; the lines that later ones cover are merged and removed.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +20,66 @@ from tablelearn.llm.texts import identity, small
 from tablelearn.sources.workspace import materialize
 
 WINDOW = 3
-# Four words of one line, and up to 12 more until one ends in a stop, with the line break; a blank line; or blanks at
-# the end. The matches add up to the text.
-LINE = r"(?:[^\S\n]*+\S++){1,4}+(?:(?<![.!?,;:])[^\S\n]*+\S++){0,12}+[^\S\n]*+\n?+|[^\S\n]*+\n|[^\S\n]++"
+WHOLE = 16  # lines of up to this many words aren't wrapped
+NEAR = 3  # neighbours on each side that a word is compared with; a wrapped line has more words than that
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+STOP = np.isin(np.arange(256), [*b".!?,;:"])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes, in the lower half for words that end in a stop."""
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=np.concatenate([data, np.zeros(8, dtype=np.uint8)]), strides=(1,))
+    size = ends - starts
+    unused = (8 * (8 - np.minimum(size, 8))).astype(np.uint64)
+    h = (eights[starts] << unused) * np.uint64(0x9E3779B97F4A7C15)
+    h ^= (h >> np.uint64(32)) ^ (eights[np.maximum(ends - 8, starts)] << unused) ^ size.astype(np.uint64)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (h >> np.uint64(1)) | ((~STOP[data[ends - 1]]).astype(np.uint64) << np.uint64(63))
+
+
+def line_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where lines start in UTF-8 texts that stand end to end; `texts` has the start of each and the end of the last."""
+    breaks = np.union1d(texts, np.flatnonzero(data == 10) + 1)
+    solid = ~BLANK[data]
+    first, last = solid.copy(), solid.copy()
+    first[1:] &= ~solid[:-1]
+    last[:-1] &= ~solid[1:]
+    inner = texts[(texts > 0) & (texts < len(data))]
+    first[inner], last[inner - 1] = solid[inner], solid[inner - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    if len(starts) <= WHOLE:
+        return breaks
+    h, line = word_hashes(data, starts, ends), np.searchsorted(breaks, starts, side="right")
+    # A word in the middle of a long line, and no neighbour's hash is less.
+    least = np.bincount(line)[line] > WHOLE
+    least[:NEAR] = least[-NEAR - 1:] = False
+    least[NEAR:] &= line[NEAR:] == line[:-NEAR]
+    least[:-NEAR - 1] &= line[:-NEAR - 1] == line[NEAR + 1:]
+    for i in range(1, NEAR + 1):
+        least[i:] &= h[i:] <= h[:-i]
+        least[:-i] &= h[:-i] <= h[i:]
+    # Equal words can be the least side by side. The first one counts, and then the next that is far enough from it.
+    wraps, before = [], -NEAR - 1
+    for at in np.flatnonzero(least).tolist():
+        if at - before > NEAR:
+            wraps.append(at)
+            before = at
+    return np.union1d(breaks, starts[np.array(wraps, dtype=np.int64) + 1])
+
+
+def cut_lines(texts: pa.Array) -> pa.Array:
+    """The lines of each text, which add up to it. They share the texts' memory."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return pa.array([None if t is None else [] for t in texts.to_pylist()], pa.list_(pa.string()))
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = data.slice(offsets[0], offsets[-1] - offsets[0])
+    offsets = offsets - offsets[0]
+    starts = line_starts(np.frombuffer(data, dtype=np.uint8), offsets)
+    lines = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), data)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), lines, mask=texts.is_null())
 
 
 def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,7 +91,7 @@ def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ones empty, with no lines. Rows that repeat a document share its result.
     Lines are compared without the white space around them.
     """
-    lined = identity(docs, key, text).withColumn("_lines", F.regexp_extract_all(F.col(text), F.lit(LINE), F.lit(0)))
+    lined = identity(docs, key, text).withColumn("_lines", F.arrow_udf(cut_lines, "array<string>")(F.col(text)))
     solid = F.expr("filter(transform(_lines, (x, i) -> struct(i as at, xxhash64(trim(BOTH ' \t\r\n' FROM x)) as h, "
                    "length(trim(BOTH ' \t\r\n' FROM x)) > 0 as full)), x -> x.full)")
     # Three shifted copies of the list stand side by side, so each window is made from one element.
