@@ -4,14 +4,17 @@ Three formats are matched by pattern: assignments to a sensitive name, access
 key ids and long hexadecimal strings. Other strings near a sensitive word are
 measured: zstandard, primed with the code around the string and a dictionary of
 common identifiers, compresses names and words to little. A string that still
-costs most of its length is new information, as keys and passwords are.
+costs about as much as a random one of its length and number of different
+characters is new information, as keys and passwords are.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -28,8 +31,8 @@ KINDS = ("assign", "access", "hex", "novel")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
 SENSITIVE = re.compile(r"auth|bearer|credential|passw|pwd|private|secret|token|signature|api.?key|access.?key", re.I | re.A)
 NEAR, AROUND = 60, 2000
-# Short strings are stored as they are unless parts of them are known, so a random one costs its whole length.
 LEAST_NOVELTY = 0.9
+CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 IDENTIFIERS = (
     "abstract access account address application array async auth await boolean buffer bytes cache callback char class client "
     "config connection const context controller count create data database default delete double encode error event exception "
@@ -44,12 +47,24 @@ IDENTIFIERS = (
 DICTIONARY = (IDENTIFIERS.title().replace(" ", "-") + " " + IDENTIFIERS.replace(" ", "_") + " ").encode()
 
 
-def novelty(string: str, around: str) -> float:
-    """Bytes that the string adds when it is compressed after its surroundings, per byte of it."""
-    own = string.encode()
+def added_bytes(string: str, around: str) -> int:
+    """Bytes that the string adds when it is compressed after its surroundings."""
     primed = zstandard.ZstdCompressionDict(DICTIONARY + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False).compress
-    return (len(compress(own)) - len(compress(b""))) / len(own)
+    return len(compress(string.encode())) - len(compress(b""))
+
+
+@lru_cache(maxsize=20_000)
+def random_bytes(length: int, characters: int) -> int:
+    """Bytes that a random string of this length over so many characters adds: the least of a few."""
+    draw = random.Random(length * 100 + characters)
+    return min(added_bytes("".join(draw.choices(draw.sample(CHARACTERS, characters), k=length)), "") for _ in range(6))
+
+
+def novelty(string: str, around: str) -> float:
+    """Bytes that the string adds after its surroundings, as a share of what a random one would add."""
+    measured = min(len(string), 4096)  # from there on, the cost grows with the length
+    return added_bytes(string, around) / (random_bytes(measured, len({*string})) * len(string) / measured)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
