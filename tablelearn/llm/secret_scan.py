@@ -28,7 +28,8 @@ SHORTEST_ASSIGNED = 8
 KINDS = ("assign", "access", "hex", "novel")
 
 # Strings worth measuring: long enough for a key, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+STRING = re.compile(r"[A-Za-z0-9+/_=-]*+")
 SENSITIVE = re.compile(r"auth|bearer|credential|passw|pwd|private|secret|token|signature|api.?key|access.?key", re.I | re.A)
 NEAR, AROUND = 60, 2000
 LEAST_NOVELTY = 0.9
@@ -75,14 +76,15 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     base = list(found)
-    at = -1
+    at = 0
     for word in SENSITIVE.finditer(text):
-        # Each sensitive word opens a stretch of text; stretches that overlap are searched once.
-        for m in CANDIDATE.finditer(text, max(at, word.start() - NEAR, 0), min(len(text), word.end() + NEAR + 512)):
+        # Each sensitive word opens a stretch of text that ends with whole strings; stretches that overlap are searched once.
+        first = max(at, word.start() - NEAR)
+        while first > at and text[first - 1] in CHARACTERS:
+            first -= 1
+        at = STRING.match(text, max(first, word.end() + NEAR)).end()
+        for m in CANDIDATE.finditer(text, first, at):
             start, end = m.span()
-            if start > word.end() + NEAR:
-                break
-            at = end
             if any(s < end and start < e for _, s, e in base):
                 continue
             around = text[max(0, start - AROUND):start] + " " + text[end:end + AROUND]
