@@ -1,9 +1,9 @@
 """Replace personal data with keyed surrogates of the same kind and format.
 
 Found are e-mail addresses, phone, card and social security numbers, IP
-addresses, and names after a title. Each gets a surrogate that follows from a
-secret and the original alone, so one person keeps one surrogate in all
-documents. A phone number keeps its country code and punctuation, a card number
+addresses, and names after a title, with all other mentions of such a name in the
+same document. Each gets a surrogate that follows from a secret and the original
+alone, so one person keeps one surrogate in all documents. A phone number keeps its country code and punctuation, a card number
 its first digit and whether its check digit is right, a name its script and
 gender.
 
@@ -24,17 +24,22 @@ from tablelearn.sources.workspace import materialize
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία"
 MALE = "Mr|Herr|Señor|Sr|Monsieur|Господин|Κύριος"
 LOCAL = r"\p{L}\p{N}_.+%-"
+# A word of a name: Anna, McDonald, O'Brien, but not the s of a genitive.
+WORD = r"\p{Lu}(?=[\p{Lu}'’]*\p{Ll})(?:[\p{L}\p{M}]|['’](?!s(?!\p{L}))(?=\p{L}))++"
+PARTS = rf"(?:\p{{Lu}}\. ?)*+(?:(?:von|van|vom|zu|zur|der|den|ten|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’])*+{WORD}(?:-{WORD})*+"
 PATTERNS = {
     "email": rf"(?<![{LOCAL}])[{LOCAL}]++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
+    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {PARTS}(?: {PARTS}){{0,5}}+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<!\d)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,15}|\d{17,19})(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             r"|(?<!\d)0\d(?:[ .-]\d{2}){4}(?!\d)|(?<!\d)0\d{2,4}[ /-]\d{5,8}(?!\d)",
+    "card": r"(?<!\d)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{13,15}|\d{17,19})(?!\d)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
 }
 ENTITY = "|".join(PATTERNS[k] for k in ("email", "name", "ip", "card", "phone", "ssn"))
 # What a text must hold to be searched at all.
-HINT = rf"[@\d]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+TITLED = rf"(?:{FEMALE}|{MALE})\.? \p{{L}}"
+HINT = rf"[@\d]|{TITLED}"
 
 SYLLABLES = ("ba", "de", "ki", "lo", "ma", "ne", "ri", "so", "ta", "ve", "li", "mo", "na", "re", "si", "to")
 LATIN, CYRILLIC, GREEK = "abdeiklmnorstuv", "абдеиклмнорстув", "αβδεικλμνορστυφ"
@@ -66,8 +71,8 @@ def _check_sum(number: Column) -> Column:
 
 
 def _number(value: Column, h: Column) -> Column:
-    """Digits for digits. A country code stays; no group of a phone number starts with 0 or 1."""
-    code = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
+    """Digits for digits. A country code or a first 0 stays; no other group of a phone number starts with 0 or 1."""
+    code = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|0(?=\d))", 0))
     return F.array_join(F.transform(_characters(value), lambda c, i: F.when(~_is_digit(c) | (i < code), c).when(
         F.substring(value, i, F.lit(1)).rlike(r"^\D?$"), F.translate(_digit(h, i), "01", "37")).otherwise(_digit(h, i))), "")
 
@@ -109,12 +114,40 @@ def _name(word: Column, h: Column, tries: Column, ending: Column) -> Column:
     return F.initcap(_script(word, F.concat(made, ending)))
 
 
-def _atoms(entity: Column) -> Column:
-    """What gets surrogates: an entity, or a name's words, marked as surname (s), female or male given name (f, m)."""
-    names = F.slice(F.split(entity, " "), 2, 2)
+def _title(entity: Column) -> Column:
+    return F.regexp_extract(entity, rf"^(?:{FEMALE}|{MALE})\.? (?=[^@]*$)", 0)
+
+
+def _words(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit(WORD), F.lit(0))
+
+
+def _name_atoms(entity: Column) -> Column:
+    """The words of a name after a title, marked as surname (s), female or male given name (f, m)."""
+    words = _words(F.substring(entity, F.length(_title(entity)) + 1, F.length(entity)))
     given = F.when(entity.rlike(rf"^(?:{FEMALE})\b"), F.lit("f:")).otherwise(F.lit("m:"))
-    marked = F.transform(names, lambda w, i: F.concat(F.when((i == 0) & (F.size(names) == 2), given).otherwise(F.lit("s:")), w))
-    return F.when(entity.rlike(r"^\p{L}[^@]*$"), marked).otherwise(F.array(F.concat(F.lit("=:"), entity)))
+    surnames = F.size(_words(F.substring_index(entity, " ", -1)))
+    return F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - surnames, given).otherwise(F.lit("s:")), w))
+
+
+def _is_name(entity: Column) -> Column:
+    return entity.rlike(r"^\p{L}[^@]*$")
+
+
+def _with_entities(rows: DataFrame, text: str) -> DataFrame:
+    """`rows` with what gets surrogates: _names (a document's name atoms), _entities, and the _pattern that finds these."""
+    titled = F.regexp_extract_all(F.when(F.col(text).rlike(TITLED), F.col(text)), F.lit(PATTERNS["name"]), F.lit(0))
+    rows = rows.withColumn("_names", F.coalesce(F.array_distinct(F.flatten(F.transform(titled, _name_atoms))), F.array().cast("array<string>")))
+    # Longer names come first, where one begins like another.
+    known = F.array_join(F.sort_array(F.transform("_names", lambda a: F.substring(a, 3, 1_000_000)), asc=False), "|")
+    rows = rows.withColumn("_pattern", F.when(F.size("_names") == 0, F.lit(ENTITY)).otherwise(
+        F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}\p{N}])(?:"), known, F.lit(r")(?![\p{L}\p{M}\p{N}])"))))
+    return rows.withColumn("_entities", F.regexp_extract_all(F.when(F.col(text).rlike(HINT), F.col(text)), F.col("_pattern"), F.lit(0)))
+
+
+def _filled(text: Column, pattern: Column, found: Column) -> Column:
+    """The text with what is found in place of the pattern's matches."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda p, s: F.concat(p, F.coalesce(s, F.lit("")))), "")
 
 
 def _surrogate(secret: str, atom: Column, tries: Column) -> Column:
@@ -145,20 +178,24 @@ def more_tries(atoms: DataFrame, secret: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with surrogates in `text`, and n_replaced (long). Null and empty texts stay as they are."""
-    hinted = F.when(F.col(text).rlike(HINT), F.col(text))
-    entities = F.regexp_extract_all(hinted, F.lit(ENTITY), F.lit(0))
-    found = identity(docs, key, text).select("_key", "_hash", F.explode(entities).alias("entity"))
-    found = materialize(found.select("_key", "_hash", F.explode(_atoms(F.col("entity"))).alias("atom")), "personal-data")
+    rows = _with_entities(identity(docs, key, text), text)
+    others = F.transform(F.filter(F.coalesce("_entities", F.array().cast("array<string>")), lambda e: ~_is_name(e)), lambda e: F.concat(F.lit("=:"), e))
+    found = materialize(rows.select("_key", "_hash", F.explode(F.concat("_names", others)).alias("atom")), "personal-data")
     tries = more_tries(found.select("atom").distinct(), secret)
     # Documents that hold such an original carry its number of tries; all other surrogates follow from the text.
     own = (found.join(tries, "atom").distinct().groupBy("_key", "_hash")
            .agg(F.map_from_entries(F.collect_list(F.struct("atom", "tries"))).alias("_tries")))
-    rows = identity(docs, key, text)
     rows = rows.withColumn("_tries", F.lit(None).cast("map<string,int>")) if tries.isEmpty() else rows.join(materialize(own, "more-tries"), ["_key", "_hash"], "left")
     new = lambda atom: _surrogate(secret, atom, F.coalesce(F.element_at("_tries", atom), F.lit(0)))
-    title = lambda e: F.regexp_extract(e, rf"^(?:{FEMALE}|{MALE})\.? (?=\p{{Lu}}[^@]*$)", 0)
-    surrogates = F.transform(entities, lambda e: F.concat(title(e), F.array_join(F.transform(_atoms(e), new), " ")))
-    pieces = F.zip_with(F.split(F.col(text), ENTITY, -1), surrogates, lambda p, s: F.concat(p, F.coalesce(s, F.lit(""))))
-    results = {text: F.when(F.col(text).rlike(HINT), F.array_join(pieces, "")).otherwise(F.col(text)),
-               "n_replaced": F.coalesce(F.size(entities), F.lit(0)).cast("long")}
+    # A word that is a surname and a given name in one document has one surrogate there, the surname's.
+    renamed = F.transform("_names", lambda a: F.struct(F.substring(a, 3, 1_000_000).alias("word"), F.substring(a, 1, 1).alias("kind"), new(a).alias("new")))
+    rows = rows.withColumn("_renamed", renamed)
+    renamed_word = lambda w: F.array_max(F.transform(F.filter("_renamed", lambda r: r["word"] == w), lambda r: F.struct(r["kind"], r["new"])))["new"]
+
+    def replaced(e: Column) -> Column:
+        rest = F.substring(e, F.length(_title(e)) + 1, F.length(e))
+        return F.when(_is_name(e), F.concat(_title(e), _filled(rest, F.lit(WORD), F.transform(_words(rest), renamed_word)))).otherwise(new(F.concat(F.lit("=:"), e)))
+
+    results = {text: F.when(F.size("_entities") > 0, _filled(F.col(text), F.col("_pattern"), F.transform("_entities", replaced))).otherwise(F.col(text)),
+               "n_replaced": F.coalesce(F.size("_entities"), F.lit(0)).cast("long")}
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns if c not in results], *[c.alias(name) for name, c in results.items()])
