@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from tablelearn.llm.texts import present
 # Labelled documents that the word evidence and the regression learn from, at most (on average, by key hash).
 MAX_LABELLED = 40_000
 MAX_CLUES = 50_000
+MAX_WORDS = 30_000  # most frequent words, by which spelled-out text is split
 # What a written character may stand for besides itself.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -40,12 +42,13 @@ SPACED = re.compile(r" (?:[^\W_] ){3,}[^\W_](?= )")
 # A look-alike or separator between letters, or look-alikes on both sides of one.
 DISTORTED = re.compile(r"[^\W\d_].*[0-9@$!|+(€£.\-_*~].*[^\W\d_]|[0-9@$!|+(].*[^\W\d_].*[0-9@$!|+(]", re.S)
 REPEATED = re.compile(r"(.)\1\1")
+LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
+DOUBLED = re.compile(r"([^\W\d_])\1+")
 CACHED = 80_000  # words that a worker remembers
 HELD_CLUES = 100_000  # counts that a worker gathers before it hands them on
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 LETTERS = {c: i + 1 for i, c in enumerate(ALPHABET)}  # 0: a word's edge, 27: any other letter
 SIDE = 28
-LONGEST = 40  # longer words are no distorted insults; they are scored as written
 PREFIXES = (4, 5, 6)
 
 
@@ -81,29 +84,36 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((counts + 5 * back_off) / (counts.sum(2, keepdims=True) + 5))
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, kept: float = -2.0, dropped: float = -1.0) -> str:
     """The likeliest letters behind a distorted word: the Viterbi path through its lattice.
 
     States are the last two letters. A separator stands for nothing, a letter
     that repeats the one before may stand for nothing, and look-alikes stand
-    for one of their letters.
+    for one of their letters. `kept` and `dropped` are what it costs to keep a
+    repeated letter and to take a character for nothing.
     """
-    states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # What was read so far is a chain of pairs, so that long texts aren't copied at every step.
+    states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     last = ""
-    for c in word:
+    for c in LONG_RUN.sub(r"\1\1\1", word):
         options = LOOKALIKES.get(c, c if c.isalpha() else "")
         skip = c in SEPARATORS or not options or c == last
-        new: dict[tuple[int, int], tuple[float, str]] = {}
+        new: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, out) in states.items():
             for x in options:
                 i = LETTERS.get(x, 27)
-                s = score + model[a, b, i] - (2.0 if c == last and out.endswith(x) else 0.0)
-                if s > new.get((b, i), (-math.inf, ""))[0]:
-                    new[b, i] = s, out + x
-            if skip and score - 1.0 > new.get((a, b), (-math.inf, ""))[0]:
-                new[a, b] = score - 1.0, out
+                s = score + model[a, b, i] + (kept if c == last and out and out[1] == x else 0.0)
+                if s > new.get((b, i), (-math.inf,))[0]:
+                    new[b, i] = s, (out, x)
+            if skip and score + dropped > new.get((a, b), (-math.inf,))[0]:
+                new[a, b] = score + dropped, out
         states, last = new, c
-    return max(((s + model[a, b, 0], out) for (a, b), (s, out) in states.items()), default=(0, word))[1]
+    out = max(((s + model[a, b, 0], out) for (a, b), (s, out) in states.items()), key=lambda x: x[0])[1]
+    letters = []
+    while out:
+        out, x = out
+        letters.append(x)
+    return "".join(reversed(letters))
 
 
 def clues(word: str) -> list[str]:
@@ -124,22 +134,46 @@ class Restorer:
         else:
             word = written.rstrip(".,;:?\"'")  # "$" or "!" at an edge may be a letter, too
             distorted = DISTORTED.search(word)
-        return restore(word, self.model) if distorted and len(word) <= LONGEST else word
+        return restore(word, self.model) if distorted else word
+
+    def undoubled(self, word: str) -> str:
+        """The word without the doubled letters that its language seldom has."""
+        return restore(word, self.model, kept=0.0, dropped=-2.0)
 
     def spelled_out(self, text: str) -> list[str]:
-        """Words that stand in a lower-case text letter by letter."""
-        return [restore(m[0], self.model) for m in SPACED.finditer(f" {text} ") if len(m[0]) <= 2 * LONGEST]
+        """What stands in a lower-case text letter by letter, each stretch without its blanks."""
+        return [restore(m[0], self.model) for m in SPACED.finditer(f" {text} ")]
+
+
+def split_words(letters: str, words: dict[str, float]) -> list[str]:
+    """The likeliest words that make up the letters: the Viterbi path over word ends. `words` has log probabilities."""
+    rarest, longest = min(words.values(), default=0.0), max(map(len, words), default=1)
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        best.append(max((best[start][0] + words.get(letters[start:end], rarest - 2.5 * (end - start)), start)
+                        for start in range(max(0, end - longest), end)))
+    found, end = [], len(letters)
+    while end:
+        start = best[end][1]
+        found.append(letters[start:end])
+        end = start
+    return found[::-1]
 
 
 class Evidence(dict):
     """How much each written word tells of toxicity, kept while a worker meets the word again."""
 
-    def __init__(self, restorer: Restorer, weights: dict[str, float]):
+    def __init__(self, restorer: Restorer, weights: dict[str, float], words: dict[str, float]):
         super().__init__()
-        self.restorer, self.weights = restorer, weights
+        self.restorer, self.weights, self.words = restorer, weights, words
+        self.single = {DOUBLED.sub(r"\1", c) for c in weights}
 
     def weight(self, word: str) -> float:
-        return max(self.weights.get(c, 0.0) for c in clues(word))
+        found = max(self.weights.get(c, 0.0) for c in clues(word))
+        # Doubled letters are common, so only words that could be evidence without them are looked at again.
+        if not found and DOUBLED.search(word) and not self.single.isdisjoint(clues(DOUBLED.sub(r"\1", word))):
+            found = max(self.weights.get(c, 0.0) for c in clues(self.restorer.undoubled(word)))
+        return found
 
     def __missing__(self, written: str) -> float:
         if len(self) > CACHED:
@@ -150,19 +184,23 @@ class Evidence(dict):
     def of(self, text: str) -> list[float]:
         text = text.lower()
         found = [*filter(None, map(self.__getitem__, set(text.split())))]
-        return found + [*filter(None, map(self.weight, self.restorer.spelled_out(text)))]
+        spelled_out = {w for letters in self.restorer.spelled_out(text) for w in split_words(letters, self.words)}
+        return found + [*filter(None, map(self.weight, spelled_out))]
 
 
 class ToxicityModel:
     """Scores texts; small enough to be sent to every worker."""
 
-    def __init__(self, letters: np.ndarray, weights: dict[str, float], regression: np.ndarray | None = None):
-        self.letters, self.weights, self.regression = letters, weights, regression
+    def __init__(self, letters: np.ndarray, weights: dict[str, float], words: dict[str, float], regression: np.ndarray | None = None):
+        self.letters, self.weights, self.words, self.regression = letters, weights, words, regression
+
+    @cached_property
+    def evidence(self) -> Evidence:
+        return Evidence(Restorer(self.letters), self.weights, self.words)
 
     def features(self, texts: Iterator[str]) -> np.ndarray:
         """For each text: strongest evidence, total evidence and number of words that are evidence."""
-        evidence = Evidence(Restorer(self.letters), self.weights)
-        found = [evidence.of(t) for t in texts]
+        found = [self.evidence.of(t) for t in texts]
         return np.array([[max(e, default=0.0), math.log1p(sum(e)), math.log1p(len(e))] for e in found]).reshape(-1, 3)
 
     def scores(self, texts: Iterator[str]) -> np.ndarray:
@@ -218,7 +256,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
         if r["clue"].endswith(" "):
             for n in PREFIXES:
                 most[r["clue"][:n]] = max(most.get(r["clue"][:n], 0), r["toxic"])
-    model = ToxicityModel(letters, {r["clue"]: r["odds"] for r in strong if most.get(r["clue"], 0) < 0.8 * r["toxic"] or r["clue"].endswith(" ")})
+    weights = {r["clue"]: r["odds"] for r in strong if most.get(r["clue"], 0) < 0.8 * r["toxic"] or r["clue"].endswith(" ")}
+    seen = F.col("toxic") + F.col("clean")
+    common = counts.filter(r"clue RLIKE '^\\p{L}{1,30} $'").select("clue", seen.alias("n")).filter("n > 1").orderBy(F.desc("n"), "clue").limit(MAX_WORDS).collect()
+    frequent = {r["clue"].strip(): r["n"] for r in common} | {r["clue"].strip(): r["toxic"] for r in strong if r["clue"].endswith(" ")}
+    total = sum(frequent.values())
+    model = ToxicityModel(letters, weights, {w: math.log(n / total) for w, n in frequent.items()})
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
