@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm import (
     benchmark_overlap,
+    lexical_search,
     line_windows,
     mixing,
     passage_quality,
@@ -17,6 +18,7 @@ from tablelearn.llm import (
     shingle_join,
     surrogates,
     toxicity,
+    url_filter,
     vector_neighbors,
 )
 from tablelearn.llm.texts import read_texts, remainder
@@ -25,6 +27,10 @@ from tablelearn.sources import files
 # The key of the surrogates. A deployment passes its own to `surrogates.replace_personal_data`.
 SECRET = "change-me"
 
+# Rules on whole domains and their sections, and words that names of unwanted sites hold.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+UNWANTED_SITES = ("ads", "adult", "bets", "casino", "pills", "spam")
+
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced (doc_id, text, n_replaced)."""
@@ -93,3 +99,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of the sources takes of every document (doc_id, size, source_size, target, taken, source, copies)."""
     return mixing.mix_sources(read_texts(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item (item_id, rank, doc_id, score)."""
+    return lexical_search.rank_documents(read_texts(spark, folder, "documents"), files.read_table(spark, folder, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be crawled (page_id, host, path, rule, verdict, listed).
+
+    Rules decide first, then a list of the sites with unwanted words in their names.
+    """
+    pages = files.read_table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, url_filter.hosts_named(pages, UNWANTED_SITES)).select(
+        "page_id", "host", "path", "rule", "verdict", "listed")
