@@ -3,7 +3,8 @@
 Three formats are matched by pattern: assignments to a sensitive name, access
 key ids and long hexadecimal strings. Other strings near a sensitive word are
 measured: zstandard, primed with the code around the string and a dictionary of
-common identifiers, compresses names and words to little. A string that still
+common identifiers, compresses names and words to little. Other copies of the
+string are left out of its surroundings. A string that still
 costs about as much as a random one of its length and number of different
 characters is new information, as keys and passwords are.
 """
@@ -13,8 +14,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -27,8 +30,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SHORTEST_ASSIGNED = 8
 KINDS = ("assign", "access", "hex", "novel")
 
-# Strings worth measuring: long enough for a key, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+# Strings worth measuring: long enough for a key, with letters.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+TURNS = re.compile(r"(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]")
 STRING = re.compile(r"[A-Za-z0-9+/_=-]*+")
 SENSITIVE = re.compile(r"auth|bearer|credential|passw|pwd|private|secret|token|signature|api.?key|access.?key", re.I | re.A)
 NEAR, AROUND = 60, 2000
@@ -68,6 +72,19 @@ def novelty(string: str, around: str) -> float:
     return added_bytes(string, around) / (random_bytes(measured, len({*string})) * len(string) / measured)
 
 
+def drawn(string: str) -> bool:
+    """Whether a string looks drawn rather than written: it has digits, or its letters change case or lack vowels as no words do.
+
+    A short word that is new to its surroundings takes as many bytes as a random string of letters.
+    """
+    if any(c.isdigit() for c in string):
+        return True
+    letters = [c for c in string if c.isalpha()]
+    if not string.islower() and not string.isupper():
+        return len(TURNS.findall(string)) > 0.35 * len(letters)
+    return sum(c in "aeiouAEIOU" for c in letters) < 0.28 * len(letters)
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret by start, then kind; positions in code points, end exclusive."""
     if not text:
@@ -75,7 +92,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    base = list(found)
+    # Spans by start, with the furthest end so far, tell whether a string overlaps any of them.
+    base = sorted((start, end) for _, start, end in found)
+    starts, ends = [start for start, _ in base], [*accumulate((end for _, end in base), max)]
     at = 0
     for word in SENSITIVE.finditer(text):
         # Each sensitive word opens a stretch of text that ends with whole strings; stretches that overlap are searched once.
@@ -85,9 +104,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         at = STRING.match(text, max(first, word.end() + NEAR)).end()
         for m in CANDIDATE.finditer(text, first, at):
             start, end = m.span()
-            if any(s < end and start < e for _, s, e in base):
+            before = bisect_left(starts, end)
+            if (before and ends[before - 1] > start) or not drawn(m[0]):
                 continue
-            around = text[max(0, start - AROUND):start] + " " + text[end:end + AROUND]
+            # Other copies of the string don't explain it.
+            around = f"{text[max(0, start - AROUND):start]} {text[end:end + AROUND]}".replace(m[0], " ")
             if novelty(m[0], around) >= LEAST_NOVELTY:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
