@@ -1,13 +1,14 @@
 """Score documents for quality with attention over their passages.
 
 A document is a bag of passages of 64 words, of which a few may decide whether
-it is any good. Each passage is described by how it is written, encoded, and
-weighed by gated attention; the weighted mean of the encodings gives the score.
+it is any good. Each passage is described by how it is written and by its words,
+hashed to a fixed number of buckets. It is encoded, and weighed by gated attention; the weighted mean of the encodings gives the score.
 Encoder, attention and classifier are learned together from document labels.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,24 @@ KINDS[ord("A"):ord("Z") + 1] = 2
 KINDS[ord("0"):ord("9") + 1] = 3
 KINDS[[ord("."), ord(",")]] = 4
 KINDS[128:] = 6
-FEATURES = 12
+STYLE, WORD_BUCKETS = 12, 256
+EDGES = b".,;:!?\"'()"
+FEATURES = STYLE + WORD_BUCKETS
+CACHED = 80_000  # words that a worker remembers
 
 
+class Buckets(dict):
+    """The bucket of each word, kept while a worker meets the word again."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > CACHED:
+            self.clear()
+        b = self[word] = zlib.crc32(word.lower().strip(EDGES)) % WORD_BUCKETS
+        return b
+
+
+BUCKETS = Buckets()
+
 def passages(text: str) -> np.ndarray:
     """One row of features per passage; an empty text is one passage of zeros."""
     words = text.encode("utf-8", "surrogatepass").split()
@@ -43,7 +59,8 @@ def passages(text: str) -> np.ndarray:
         row = out[i // PASSAGE_WORDS]
         row[:7] = np.bincount(KINDS[np.frombuffer(joined, dtype=np.uint8)], minlength=7) * (4 / len(joined))
         distinct = len(set(own))
-        row[7:] = (1, distinct / len(own), len(own) / PASSAGE_WORDS, np.log(len(joined) / len(own)), distinct == 1)
+        row[7:STYLE] = (1, distinct / len(own), len(own) / PASSAGE_WORDS, np.log(len(joined) / len(own)), distinct == 1)
+        row[STYLE:] = np.sqrt(np.bincount([BUCKETS[w] for w in own], minlength=WORD_BUCKETS) / len(own))
     return out
 
 
@@ -121,12 +138,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "d
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") -> DataFrame:
-    """`docs` with `score`, 0 to 1. Null texts count as empty, and an empty text as one passage without words."""
-    docs = docs.drop("score")
+    """`docs` with `score`, 0 to 1. Null texts count as empty, an empty text as one passage without words. Repeated rows score alike."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["score"] = model.scores(present(batch[text]))
-            yield batch
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(model.scores(present(texts)))
 
-    return docs.mapInPandas(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.drop("score").withColumn("score", F.pandas_udf(score, "double").asNondeterministic()(F.col(text)))
