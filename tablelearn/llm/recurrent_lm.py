@@ -67,6 +67,18 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInPandas(count, "h long, word binary, n long").groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
+def frequent_words(known: DataFrame, most: int = LEXICON) -> DataFrame:
+    """(word, n) of the most frequent words, `most` at most: all from a count on, which follows from how many words have each count."""
+    step = F.floor(F.log2("n") * 16).cast("int")
+    held, least = 0, None
+    for r in sorted(known.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("n")).collect(), reverse=True):
+        held += r["words"]
+        if held > most:
+            break
+        least = r["n"]
+    return known.filter(F.col("n") >= least if least is not None else F.lit(False)).select("word", "n")
+
+
 class Vocabulary(dict):
     """Numbers of the words that workers know: by frequency, the head first."""
 
@@ -283,8 +295,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     for r in known.mapInPandas(per_tail, "tail int, n long, types long").groupBy("tail").agg(F.sum("n"), F.sum("types")).collect():
         tails[:, r[0]] = r[1], r[2]
     tokens, types = int(tails[0].sum()), int(tails[1].sum())
-    frequent = known.orderBy(F.desc("n"), "word").limit(LEXICON)
-    vocabulary = Vocabulary([(bytes(r["word"]), r["n"]) for r in frequent.select("word", "n").collect()], tails, tokens, types)
+    frequent = sorted(((bytes(r["word"]), r["n"]) for r in frequent_words(known).collect()), key=lambda x: (-x[1], x[0]))
+    vocabulary = Vocabulary(frequent, tails, tokens, types)
     early = F.pmod(F.xxhash64("id", "text"), F.lit(4)) == 0
     network = Network(vocabulary)
     for part in (early, ~early):
