@@ -63,7 +63,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     have no links. Equal vectors are compared once and counted as often as they
     occur. Keys are whole numbers; a null key has no links.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("v"), F.col(label).cast("string").alias("label"))
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(embedding).alias("v"), F.col(label).cast("string").alias("label"))
     finite = F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     usable = F.coalesce(finite & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull(), F.lit(False))
     rows = rows.withColumn("usable", usable).withColumns({"h": F.xxhash64("label", "v"), "g": F.xxhash64(F.lit(seed), "v", "label")})
@@ -73,16 +73,21 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["v"].map(len)):
-                codes = buckets(scaled(part["v"].tolist()), seed, tables, projections, width)
-                out = part[["label", "first", "copies", "v"]].copy()
-                out["codes"] = list(codes)
+                out = part[["label", "first"]].copy()
+                out["codes"] = list(buckets(scaled(part["v"].tolist()), seed, tables, projections, width))
+                out["d"] = len(part["v"].iloc[0])
                 yield out
 
-    coded = (same.mapInPandas(hashed, "label string, first long, copies long, v array<double>, codes array<long>")
-             .select("*", F.posexplode("codes").alias("t", "code"), F.size("v").alias("d")))
-    coded = materialize(coded.withColumn("bucket", F.xxhash64("label", "d", "t", "code")).drop("code", "d", "label"), "vector-buckets")
-    sizes = coded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    blocked = (coded.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
+    # Buckets are made and counted from ids alone; vectors join those that hold two or more.
+    codes = materialize(same.select("label", "first", "v").mapInPandas(hashed, "label string, first long, codes array<long>, d int"), "vector-codes")
+    placed = codes.select("label", "d", "first", F.posexplode("codes").alias("t", "code")).select("first", "t", F.xxhash64("label", "d", "t", "code").alias("bucket"))
+    # Close vectors share the buckets of most tables. Buckets with the same members are compared once, in the first of these tables.
+    shared = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("first")).alias("members"), F.min("t").alias("t"))
+              .filter("n > 1").groupBy("n", "members").agg(F.min(F.struct("t", "bucket")).alias("b"))
+              .select("b.bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    members = materialize(placed.join(materialize(shared, "shared-buckets"), "bucket"), "bucket-members")
+    blocked = (members.join(same.select("first", "copies", "v"), "first").join(codes.select("first", "codes"), "first")
+               .withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks"))
 
