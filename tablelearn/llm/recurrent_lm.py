@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.texts import words
+from tablelearn.llm.texts import in_small_batches, words
 from tablelearn.sources.workspace import materialize
 
 END = b"\n"  # no word holds it
@@ -38,6 +38,7 @@ CLASSES = HEAD_CLASSES + TAIL_CLASSES
 LEXICON = 100_000  # words whose counts every worker holds
 HELD_WORDS = 300_000  # counts that a worker gathers before it hands them on
 STATE, LANES, WINDOW, RATE = 16, 256, 16, 0.01
+COUNTED = 0.15  # share of a symbol's probability that follows its count, so that one surprise costs a text little
 CHUNK = 2_000_000  # tokens that a worker lays out side by side
 
 
@@ -90,6 +91,9 @@ class Vocabulary(dict):
         # Counts and types of each tail class, without the head.
         head = np.stack([np.bincount(self.classes[:HEAD], self.counts[:HEAD], TAIL_CLASSES), np.bincount(self.classes[:HEAD], minlength=TAIL_CLASSES)])
         self.tails = tails - head
+        # Log probability of each symbol by counts alone.
+        usual = np.concatenate([np.pad(self.counts[:HEAD], (0, max(0, HEAD - len(self)))) + 1, self.tails.sum(0)])
+        self.usual = np.log(np.maximum(usual, 1e-9) / (tokens + types + 1))
 
     def encode(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
         """Symbols of a text's words and its end (below HEAD: the word, from there: its tail class), numbers, and the rarer words."""
@@ -281,7 +285,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     as an empty one, which is its end alone. Rows that share a key and a text
     have the same scores.
     """
-    docs = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), learn.alias("learn"))
+    docs = in_small_batches(docs).select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), learn.alias("learn"))
     known = materialize(count_words(docs.filter("learn"), "text"), "word-counts")
 
     def per_tail(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -312,7 +316,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 states, _, _, state = network.read(symbols, first, state[:symbols.shape[1]])
                 own = owner.ravel()
                 at = np.flatnonzero(own >= 0)
-                found = network.predict(states.reshape(-1, STATE)[at], symbols.ravel()[at])[0]
+                seen = symbols.ravel()[at]
+                found = np.logaddexp(network.predict(states.reshape(-1, STATE)[at], seen)[0] + np.log(1 - COUNTED), vocabulary.usual[seen] + np.log(COUNTED))
                 sums += np.bincount(own[at], found, len(chunk))
             sums /= np.log(10)
             for i, (own, numbers, _) in enumerate(coded):
