@@ -5,7 +5,7 @@ whose hash is the least among their neighbours, where words that end a sentence
 or clause have lesser hashes than all others. So the wrapping follows from the
 words themselves, and a long passage is cut alike wherever in a line it begins,
 with or without punctuation. Every three consecutive lines that aren't blank are
-hashed. Of each window the first occurrence (by document key, then position)
+hashed. Of each window the first occurrence (by the document's number, then position)
 stays; the lines that later ones cover are merged and removed.
 """
 
@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.llm.texts import identity, small
+from tablelearn.llm.texts import in_small_batches, shielded
 from tablelearn.sources.workspace import materialize
 
 WINDOW = 3
 WHOLE = 16  # lines of up to this many words aren't wrapped
 NEAR = 3  # neighbours on each side that a word is compared with; a wrapped line has more words than that
+# Share of windows by which frequent ones are found; occurrences of one that a task gets; most windows that are dealt in parts.
+SAMPLED, PART_ROWS, MOST_FREQUENT = 0.01, 5000, 10_000
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 STOP = np.isin(np.arange(256), [*b".!?,;:"])
 
@@ -82,46 +84,67 @@ def cut_lines(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), lines, mask=texts.is_null())
 
 
+def windows_of(lines: str) -> str:
+    """SQL for a text's windows, out of its lines: (window, first, last), with the hash and the span of lines."""
+    solid = (f"filter(transform({lines}, (x, i) -> struct(i as at, xxhash64(trim(BOTH ' \t\r\n' FROM x)) as h, "
+             "length(trim(BOTH ' \t\r\n' FROM x)) > 0 as full)), x -> x.full)")
+    # Three shifted copies of the list stand side by side, so each window is made from one element.
+    return f"""
+        transform(array({solid}), s -> CASE WHEN size(s) >= {WINDOW} THEN
+            transform(filter(arrays_zip(s, slice(s, 2, greatest(size(s) - 1, 0)), slice(s, 3, greatest(size(s) - 2, 0))), x -> x['2'] is not null),
+                      x -> struct(xxhash64(x.s.h, x['1'].h, x['2'].h) as window, x.s.at as first, x['2'].at as last))
+        WHEN size(s) > 0 THEN
+            array(struct(xxhash64('whole', transform(s, x -> x.h)) as window, s[0].at as first, element_at(s, -1).at as last))
+        END)[0]"""
+
+
+def later_occurrences(found: DataFrame) -> DataFrame:
+    """Those of the windows (window, doc, hash, first, last) that aren't their first occurrence, nor overlap it in its text.
+
+    Windows are dealt over the tasks by their hash. The few most frequent ones,
+    by a sample, would each be too much for one task: they are dealt in parts by
+    document, and what comes first in each part is compared once more. Which way a
+    window takes changes nothing in the result.
+    """
+    frequent = (found.select("window").sample(SAMPLED, seed=1).groupBy("window").count().filter(F.col("count") >= PART_ROWS * SAMPLED)
+                .orderBy(F.desc("count"), "window").limit(MOST_FREQUENT)
+                .select("window", F.ceil(F.col("count") / (PART_ROWS * SAMPLED)).alias("parts")))
+    place = F.struct("doc", "hash", "first")
+
+    def later(windows: DataFrame, *by: str) -> DataFrame:
+        kept = F.min(place).over(Window.partitionBy(*by))
+        own = (F.col("doc") == F.col("kept.doc")) & (F.col("hash") == F.col("kept.hash")) & (F.col("first") < F.col("kept.first") + WINDOW)
+        return windows.withColumn("kept", kept).withColumn("later", ~own).drop("kept")
+
+    dealt = found.join(F.broadcast(materialize(frequent, "frequent-windows")), "window", "left").withColumn("part", F.pmod(F.hash("doc"), "parts"))
+    parted = materialize(later(dealt, "window", "part").filter("later OR part IS NOT NULL").drop("parts", "part"), "repeated-windows")
+    return parted.filter("later").union(later(parted.filter("NOT later"), "window").filter("later")).select("doc", "hash", "first", "last")
+
+
 def dedupe_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with repeated passages cut from `text`, and with n_lines and n_removed (long).
 
     A text of one or two lines is one window, which only a text of the same
     lines repeats. Where a window overlaps its own first occurrence, as in a run
     of equal lines, that first one stays whole. Null texts stay null and empty
-    ones empty, with no lines. Rows that repeat a document share its result.
-    Lines are compared without the white space around them.
+    ones empty, with no lines. Keys are whole numbers; a null key comes before
+    all others. Rows that repeat a document share its result. Lines are compared
+    without the white space around them. Input columns n_lines and n_removed are replaced.
     """
-    lined = identity(docs, key, text).withColumn("_lines", F.arrow_udf(cut_lines, "array<string>")(F.col(text)))
-    solid = F.expr("filter(transform(_lines, (x, i) -> struct(i as at, xxhash64(trim(BOTH ' \t\r\n' FROM x)) as h, "
-                   "length(trim(BOTH ' \t\r\n' FROM x)) > 0 as full)), x -> x.full)")
-    # Three shifted copies of the list stand side by side, so each window is made from one element.
-    windows = F.expr(f"""
-        CASE WHEN size(_solid) >= {WINDOW} THEN
-            transform(filter(arrays_zip(_solid, slice(_solid, 2, greatest(size(_solid) - 1, 0)), slice(_solid, 3, greatest(size(_solid) - 2, 0))),
-                             x -> x['2'] is not null),
-                      x -> struct(xxhash64(x._solid.h, x['1'].h, x['2'].h) as window, x._solid.at as first, x['2'].at as last))
-        WHEN size(_solid) > 0 THEN
-            array(struct(xxhash64('whole', transform(_solid, x -> x.h)) as window, _solid[0].at as first, element_at(_solid, -1).at as last))
-        END""")
+    rows, own = shielded(in_small_batches(docs).drop("n_lines", "n_removed"), ["doc", "hash", "lines", "covered", "n_lines", "n_removed"])
+    rows = rows.withColumns({"doc": F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))), "hash": F.hash(text)})
+    lines = F.arrow_udf(cut_lines, "array<string>")(F.col(text))
     found = materialize(
-        lined.select("_key", "_hash", solid.alias("_solid"))
+        rows.select("doc", "hash", lines.alias("lines")).withColumn("windows", F.expr(windows_of("lines")))
         # Spark would put a filter before a plain explode, and cut every text into lines for that as well.
-        .select("_key", "_hash", F.explode_outer(windows).alias("w")).filter("w IS NOT NULL").select("_key", "_hash", "w.*"), "line-windows")
-    place = F.struct("_key", "_hash", "first")
-    repeated = materialize(
-        found.groupBy("window").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
-        "repeated-windows")
-    own = ((F.col("_key") == F.col("kept._key")) & (F.col("_hash") == F.col("kept._hash"))
-           & (F.col("first") < F.col("kept.first") + WINDOW))
+        .select("doc", "hash", F.explode_outer("windows").alias("w")).filter("w IS NOT NULL").select("doc", "hash", "w.*"), "line-windows")
     covered = materialize(
-        found.join(small(repeated), "window").filter(~own).groupBy("_key", "_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_covered")), "covered-lines")
-    # The lines stand in for the text, so the join moves each text once.
-    cut = lined.withColumn("_null", F.col(text).isNull()).drop(text).join(covered, ["_key", "_hash"], "left")
-    kept = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _covered), i -> _lines[i])")
-    left = F.array_join(F.when(F.col("_covered").isNull(), F.col("_lines")).otherwise(kept), "")
-    results = {text: F.when(~F.col("_null"), left),
-               "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-               "n_removed": F.coalesce(F.size("_covered"), F.lit(0)).cast("long")}
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns if c not in results],
-                      *[c.alias(name) for name, c in results.items()])
+        later_occurrences(found).groupBy("doc", "hash")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered")), "covered-lines")
+    # One plan at every size: a list of covered lines grows with the corpus, so it isn't sent to all tasks.
+    cut = rows.join(covered.hint("merge"), ["doc", "hash"], "left").withColumn("lines", lines)
+    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), covered), i -> lines[i])")
+    cut = cut.withColumns({text: F.when(F.col("covered").isNull(), F.col(text)).otherwise(F.array_join(kept, "")),
+                           "n_lines": F.coalesce(F.size("lines"), F.lit(0)).cast("long"),
+                           "n_removed": F.coalesce(F.size("covered"), F.lit(0)).cast("long")})
+    return cut.select(*own, "n_lines", "n_removed")
