@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.texts import shielded
+from tablelearn.llm.texts import in_small_batches, shielded
 from tablelearn.sources.workspace import materialize
 
 WINDOW = 13
@@ -117,7 +117,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     known = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).filter("text is not null")
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // block_chars + 1
-    out = docs.drop(*RESULTS).withColumns({
+    out = in_small_batches(docs).drop(*RESULTS).withColumns({
         "n_words": F.lit(0).cast("long"), "hit_spans": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
     for block in range(blocks):
         rows = known.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()

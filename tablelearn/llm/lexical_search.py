@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.llm.texts import in_small_batches
 from tablelearn.sources.workspace import materialize
 
 BEST = 50
@@ -140,7 +141,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, key: str = "doc_id", tex
     own, also if it repeats another. Query rows that share an id are one query
     with the terms of all of them. Texts without terms match nothing.
     """
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
+    texts = in_small_batches(docs).select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     queries = queries.select(F.col(query).alias("id"), F.col(query_text).alias("text")).filter("text IS NOT NULL")
     n_blocks = queries.select("id").distinct().count() // queries_at_once + 1
     kind = queries.schema["id"].dataType.simpleString()

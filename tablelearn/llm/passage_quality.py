@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.texts import present
+from tablelearn.llm.texts import in_small_batches, present
 
 PASSAGE_WORDS = 64
 # Labelled documents to learn from, at most (on average, by key hash).
@@ -144,4 +144,4 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") ->
         for texts in batches:
             yield pd.Series(model.scores(present(texts)))
 
-    return docs.drop("score").withColumn("score", F.pandas_udf(score, "double").asNondeterministic()(F.col(text)))
+    return in_small_batches(docs).drop("score").withColumn("score", F.pandas_udf(score, "double").asNondeterministic()(F.col(text)))

@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.texts import in_small_batches
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -126,7 +128,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     of these names are replaced.
     """
     results = {**{f"n_{k}": "long" for k in KINDS}, "base_sha256": "string", "spans": "string"}
-    docs = docs.drop(*results)
+    docs = in_small_batches(docs).drop(*results)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

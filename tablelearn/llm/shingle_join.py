@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tablelearn.llm.components import connected_components
 from tablelearn.llm.grouped import groups
 from tablelearn.llm.shingles import ShingleHasher, mixed
-from tablelearn.llm.texts import small
+from tablelearn.llm.texts import in_small_batches, small
 from tablelearn.sources.workspace import materialize
 
 WORDS = 5
@@ -125,7 +125,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     than a shingle is one shingle. Rows that share a key are one document.
     """
     bands = Bands(similarity)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = in_small_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, first = ShingleHasher(shingle_words), {}

@@ -20,10 +20,17 @@ TEXT_ROWS_PER_BATCH = 250
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, a table with long texts, with its session's Arrow batches sized for it.
+
+    Spark reads the setting when a result is computed, so it has to stay.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS_PER_BATCH)
+    return docs
+
+
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with a long-text column, with the session's Arrow batches sized for it."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS_PER_BATCH)
-    return files.read_table(spark, folder, name)
+    return in_small_batches(files.read_table(spark, folder, name))
 
 
 def words(text: str | None) -> list[bytes]:

@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.logistic import fit_logistic
-from tablelearn.llm.texts import present
+from tablelearn.llm.texts import in_small_batches, present
 
 # Labelled documents that the word evidence and the regression learn from, at most (on average, by key hash).
 MAX_LABELLED = 40_000
-MAX_CLUES = 50_000
-MAX_WORDS = 30_000  # most frequent words, by which spelled-out text is split
+COMMON = 1e-4  # share of the labelled documents that hold a word, from which on spelled-out text may be split at it
 # What a written character may stand for besides itself.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -37,10 +36,11 @@ LOOKALIKES = {
 }
 SEPARATORS = " .-_*~'"
 EDGES = ".,;:!?*$&%#|\"'()[]{}<>«»¿¡~^=/\\-_"
-# Four or more letters spelled out with blanks between them.
-SPACED = re.compile(r" (?:[^\W_] ){3,}[^\W_](?= )")
-# A look-alike or separator between letters, or look-alikes on both sides of one.
-DISTORTED = re.compile(r"[^\W\d_].*[0-9@$!|+(€£.\-_*~].*[^\W\d_]|[0-9@$!|+(].*[^\W\d_].*[0-9@$!|+(]", re.S)
+# Four or more letters or look-alikes spelled out, with white space between them.
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£])(?:\s{1,4}(?:[^\W_]|[@$!|+(€£])(?![^\s.,;:?!\"')])){3,}+")
+LETTER = re.compile(r"[^\W\d_]")
+INNER = re.compile(r"[0-9@$!|+(€£.\-_*~]")  # look-alikes and separators
+OUTER = re.compile(r"[0-9@$!|+(]")
 REPEATED = re.compile(r"(.)\1\1")
 LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 DOUBLED = re.compile(r"([^\W\d_])\1+")
@@ -121,6 +121,19 @@ def clues(word: str) -> list[str]:
     return [f"{word} ", *(word[:n] for n in PREFIXES if len(word) >= n)]
 
 
+def distorted(word: str) -> bool:
+    """Whether a look-alike or separator stands between letters, or look-alikes stand on both sides of one. Reads the word once."""
+
+    def between(ends: re.Pattern, inner: re.Pattern) -> bool:
+        first = ends.search(word)
+        if not first:
+            return False
+        last = next(i for i in range(len(word) - 1, -1, -1) if ends.match(word[i]))
+        return inner.search(word, first.end(), last) is not None
+
+    return between(LETTER, INNER) or between(OUTER, LETTER)
+
+
 class Restorer:
     """Finds the words that a text was meant to hold."""
 
@@ -130,11 +143,9 @@ class Restorer:
     def word(self, written: str) -> str:
         word = written.strip(EDGES)
         if word.isalpha():
-            distorted = REPEATED.search(word)
-        else:
-            word = written.rstrip(".,;:?\"'")  # "$" or "!" at an edge may be a letter, too
-            distorted = DISTORTED.search(word)
-        return restore(word, self.model) if distorted else word
+            return restore(word, self.model) if REPEATED.search(word) else word
+        word = written.rstrip(".,;:?\"'")  # "$" or "!" at an edge may be a letter, too
+        return restore(word, self.model) if distorted(word) else word
 
     def undoubled(self, word: str) -> str:
         """The word without the doubled letters that its language seldom has."""
@@ -142,7 +153,7 @@ class Restorer:
 
     def spelled_out(self, text: str) -> list[str]:
         """What stands in a lower-case text letter by letter, each stretch without its blanks."""
-        return [restore(m[0], self.model) for m in SPACED.finditer(f" {text} ")]
+        return [restore(m[0], self.model) for m in SPACED.finditer(text)]
 
 
 def split_words(letters: str, words: dict[str, float]) -> list[str]:
@@ -215,7 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
     The letter model counts all documents. A clue's weight is its smoothed log
     odds, if it stands out from what chance gives among that many clues.
     """
-    letters = character_model(docs, text)
+    letters = character_model(in_small_batches(docs), text)
     labelled = labels.filter(learn & F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
     n = labelled.count()
     if n > max_labelled:
@@ -249,7 +260,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - math.log((n_toxic + 1) / (n_clean + 1))
     strong = (counts.filter("toxic >= 3 AND clue <> ''").filter(p > share)
               .select("clue", "toxic", surprise.alias("s"), odds.alias("odds"))
-              .filter("s > 8.5 AND odds > 2").orderBy(F.desc("s"), "clue").limit(MAX_CLUES).collect())
+              .filter("s > 8.5 AND odds > 2").collect())
     # A beginning counts for itself only if several words share it: "path" isn't evidence because "pathetic" is.
     most: dict[str, int] = {}
     for r in strong:
@@ -258,7 +269,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
                 most[r["clue"][:n]] = max(most.get(r["clue"][:n], 0), r["toxic"])
     weights = {r["clue"]: r["odds"] for r in strong if most.get(r["clue"], 0) < 0.8 * r["toxic"] or r["clue"].endswith(" ")}
     seen = F.col("toxic") + F.col("clean")
-    common = counts.filter(r"clue RLIKE '^\\p{L}{1,30} $'").select("clue", seen.alias("n")).filter("n > 1").orderBy(F.desc("n"), "clue").limit(MAX_WORDS).collect()
+    common = counts.filter(r"clue RLIKE '^\\p{L}{1,30} $'").select("clue", seen.alias("n")).filter(
+        F.col("n") >= max(2.0, COMMON * (n_toxic + n_clean))).collect()
     frequent = {r["clue"].strip(): r["n"] for r in common} | {r["clue"].strip(): r["toxic"] for r in strong if r["clue"].endswith(" ")}
     total = sum(frequent.values())
     model = ToxicityModel(letters, weights, {w: math.log(n / total) for w, n in frequent.items()})
@@ -279,11 +291,10 @@ def tallied(toxic: Counter, clean: Counter) -> pd.DataFrame:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """`docs` with `score`, 0 to 1. Null and empty texts get the score of a text without evidence."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["score"] = model.scores(present(batch[text]))
-            yield batch
+    """`docs` with `score`, 0 to 1. Null and empty texts get the score of a text without evidence, and repeated rows the same score."""
+
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(model.scores(present(texts)))
 
-    docs = docs.drop("score")
-    return docs.withColumn("score", F.lit(0.0)).mapInPandas(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return in_small_batches(docs).drop("score").withColumn("score", F.pandas_udf(score, "double").asNondeterministic()(F.col(text)))
