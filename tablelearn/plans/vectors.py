@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
 from tablelearn.operators import metrics as M
+from tablelearn.sources import models as persist
 from tablelearn.sources.files import VECTORS_SCHEMA, read_table
+from tablelearn.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,3 +65,34 @@ def vector_correlation_app(spark: SparkSession, folder: str) -> DataFrame:
     moments = spark.createDataFrame([row]).drop("left_out")
     corr = M.correlation_from_moments(moments, SIZE, list(range(SIZE)))
     return corr.select(F.col("col_a").cast("int"), F.col("col_b").cast("int"), "corr")
+
+
+def fit_components(vectors: DataFrame, k: int) -> PipelineModel:
+    """Standardise `features` (vectors) and project them on their k directions of greatest variance, as `components`.
+
+    Each direction's largest entry is made positive, so that refits agree.
+    """
+    scaled = Pipeline(stages=[
+        StandardScaler(inputCol="features", outputCol="standard", withMean=True, withStd=True),
+        PCA(k=k, inputCol="standard", outputCol="projected")]).fit(vectors)
+    directions = scaled.stages[-1].pc.toArray()
+    largest = directions[abs(directions).argmax(0), range(k)]
+    signs = ElementwiseProduct(scalingVec=[1.0 if x >= 0 else -1.0 for x in largest], inputCol="projected", outputCol="components")
+    return PipelineModel([*scaled.stages, signs])
+
+
+def vector_principal_components(spark: SparkSession, folder: str, model_dir: str | None = None, k: int = 3) -> DataFrame:
+    """Three uncorrelated components of the valid vectors (vec_id, pc1, pc2, pc3), as input for linear models.
+
+    The fitted reduction is saved to `model_dir` (a new shared folder by default).
+    Fewer than two vectors have no variance, and 0 in all components.
+    """
+    vectors = materialize(vector_columns(spark, folder), "vectors")
+    names = [f"pc{i + 1}" for i in range(k)]
+    if vectors.limit(2).count() < 2:
+        return vectors.select("vec_id", *[F.lit(0.0).alias(c) for c in names])
+    vectors = vectors.withColumn("features", array_to_vector("features"))
+    model = fit_components(vectors, k)
+    persist.save_model(model, model_dir or new_folder(spark, "vector-components"))
+    components = model.transform(vectors).select("vec_id", vector_to_array("components").alias("c"))
+    return components.select("vec_id", *[F.col("c")[i].alias(c) for i, c in enumerate(names)])
