@@ -21,24 +21,34 @@ from pyspark.sql import functions as F
 from tablelearn.llm.texts import identity
 from tablelearn.sources.workspace import materialize
 
-FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία"
-MALE = "Mr|Herr|Señor|Sr|Monsieur|Господин|Κύριος"
+FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|Госпожа|Κυρία"
+MALE = "Mr|Herr|Señor|Sr|Monsieur|Signor|Господин|Κύριος"
+ACADEMIC = "Dr|Prof|Doctor|Professor"
+# One title, and academic ones after it.
+TITLE = rf"(?:{FEMALE}|{MALE}|{ACADEMIC})\.?(?: (?:{ACADEMIC})\.?)*+ "
+# Words that begin a sentence rather than go on with a name.
+NOT_NAMES = ("A|An|And|As|At|But|By|For|From|He|His|Her|I|If|In|It|Its|No|Not|Of|On|Or|Our|She|So|That|The|Their|Then|There|These|They|This|To|We|What|When|Who|Yes|You"
+             "|Aber|Auch|Da|Das|Dann|Den|Der|Die|Dies|Ein|Eine|Er|Es|Heute|Ich|Im|Ihr|Mit|Nach|Seine?|Sie|Und|Wenn|Wir"
+             "|Al|Cuando|Después|El|Ella|Ellos|En|Es|Esta|Este|Los|Las|No|Pero|Se|Su|Un|Una|Y|Cette|Ce|Dans|Elle|Et|Il|Ils|Je|Les?|Mais|Nous|On|Puis|Une|Vous")
 LOCAL = r"\p{L}\p{N}_.+%-"
 # A word of a name: Anna, McDonald, O'Brien, but not the s of a genitive.
 WORD = r"\p{Lu}(?=[\p{Lu}'’]*\p{Ll})(?:[\p{L}\p{M}]|['’](?!s(?!\p{L}))(?=\p{L}))++"
 PARTS = rf"(?:\p{{Lu}}\. ?)*+(?:(?:von|van|vom|zu|zur|der|den|ten|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’])*+{WORD}(?:-{WORD})*+"
 PATTERNS = {
     "email": rf"(?<![{LOCAL}])[{LOCAL}]++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {PARTS}(?: {PARTS}){{0,5}}+",
-    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "name": rf"(?<!\p{{L}}){TITLE}{PARTS}(?: (?!(?:{NOT_NAMES})(?![\p{{L}}\p{{M}}'’-])){PARTS})*+",
+    # Sections and versions have such numbers, too.
+    "ip": r"(?<![\d.]|(?:[Ss]ection|[Cc]hapter|[Vv]ersion|[Rr]elease|[Aa]bschnitt|[Kk]apitel|[Ss]ección|[Cc]apítulo|[Cc]hapitre|§|[Vv]) ?)"
+          r"(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
              r"|(?<!\d)0\d(?:[ .-]\d{2}){4}(?!\d)|(?<!\d)0\d{2,4}[ /-]\d{5,8}(?!\d)",
-    "card": r"(?<!\d)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{13,15}|\d{17,19})(?!\d)",
+    # No card number begins with 0 or 1, as times in milliseconds or microseconds do.
+    "card": r"(?<!\d)(?![01]\d{12})(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{13,15}|\d{17,19})(?!\d)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
 }
 ENTITY = "|".join(PATTERNS[k] for k in ("email", "name", "ip", "card", "phone", "ssn"))
 # What a text must hold to be searched at all.
-TITLED = rf"(?:{FEMALE}|{MALE})\.? \p{{L}}"
+TITLED = rf"{TITLE}\p{{L}}"
 HINT = rf"[@\d]|{TITLED}"
 
 SYLLABLES = ("ba", "de", "ki", "lo", "ma", "ne", "ri", "so", "ta", "ve", "li", "mo", "na", "re", "si", "to")
@@ -115,7 +125,7 @@ def _name(word: Column, h: Column, tries: Column, ending: Column) -> Column:
 
 
 def _title(entity: Column) -> Column:
-    return F.regexp_extract(entity, rf"^(?:{FEMALE}|{MALE})\.? (?=[^@]*$)", 0)
+    return F.regexp_extract(entity, rf"^{TITLE}(?=[^@]*$)", 0)
 
 
 def _words(name: Column) -> Column:
@@ -125,7 +135,7 @@ def _words(name: Column) -> Column:
 def _name_atoms(entity: Column) -> Column:
     """The words of a name after a title, marked as surname (s), female or male given name (f, m)."""
     words = _words(F.substring(entity, F.length(_title(entity)) + 1, F.length(entity)))
-    given = F.when(entity.rlike(rf"^(?:{FEMALE})\b"), F.lit("f:")).otherwise(F.lit("m:"))
+    given = F.when(entity.rlike(rf"^(?:{FEMALE})\b"), F.lit("f:")).when(entity.rlike(rf"^(?:{ACADEMIC})\b"), F.lit("s:")).otherwise(F.lit("m:"))
     surnames = F.size(_words(F.substring_index(entity, " ", -1)))
     return F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - surnames, given).otherwise(F.lit("s:")), w))
 
