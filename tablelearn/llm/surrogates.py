@@ -38,7 +38,7 @@ PATTERNS = {
     "email": rf"(?<![{LOCAL}])[{LOCAL}]++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
     "name": rf"(?<!\p{{L}}){TITLE}{PARTS}(?: (?!(?:{NOT_NAMES})(?![\p{{L}}\p{{M}}'’-])){PARTS})*+",
     # Sections and versions have such numbers, too.
-    "ip": r"(?<![\d.]|(?:[Ss]ection|[Cc]hapter|[Vv]ersion|[Rr]elease|[Aa]bschnitt|[Kk]apitel|[Ss]ección|[Cc]apítulo|[Cc]hapitre|§|[Vv]) ?)"
+    "ip": r"(?=\d)(?<![\d.]|(?:[Ss]ection|[Cc]hapter|[Vv]ersion|[Rr]elease|[Aa]bschnitt|[Kk]apitel|[Ss]ección|[Cc]apítulo|[Cc]hapitre|§|[Vv]) ?)"
           r"(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
              r"|(?<!\d)0\d(?:[ .-]\d{2}){4}(?!\d)|(?<!\d)0\d{2,4}[ /-]\d{5,8}(?!\d)",
