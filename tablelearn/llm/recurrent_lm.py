@@ -91,9 +91,9 @@ class Vocabulary(dict):
         # Counts and types of each tail class, without the head.
         head = np.stack([np.bincount(self.classes[:HEAD], self.counts[:HEAD], TAIL_CLASSES), np.bincount(self.classes[:HEAD], minlength=TAIL_CLASSES)])
         self.tails = tails - head
-        # Log probability of each symbol by counts alone.
+        # Probability of each symbol by counts alone.
         usual = np.concatenate([np.pad(self.counts[:HEAD], (0, max(0, HEAD - len(self)))) + 1, self.tails.sum(0)])
-        self.usual = np.log(np.maximum(usual, 1e-9) / (tokens + types + 1))
+        self.usual = (usual / (tokens + types + 1)).astype(np.float32)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
         """Symbols of a text's words and its end (below HEAD: the word, from there: its tail class), numbers, and the rarer words."""
@@ -317,7 +317,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 own = owner.ravel()
                 at = np.flatnonzero(own >= 0)
                 seen = symbols.ravel()[at]
-                found = np.logaddexp(network.predict(states.reshape(-1, STATE)[at], seen)[0] + np.log(1 - COUNTED), vocabulary.usual[seen] + np.log(COUNTED))
+                found = np.log((1 - COUNTED) * np.exp(network.predict(states.reshape(-1, STATE)[at], seen)[0]) + COUNTED * vocabulary.usual[seen])
                 sums += np.bincount(own[at], found, len(chunk))
             sums /= np.log(10)
             for i, (own, numbers, _) in enumerate(coded):
