@@ -106,7 +106,7 @@ class AttentionModel:
             for i in range(0, len(order), BATCH):
                 own = order[i:i + BATCH]
                 bags = [docs[k] for k in own]
-                g = self.gradients(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]), y[own])
+                g = self.gradients(np.concatenate(bags).astype(np.float32), np.cumsum([0, *map(len, bags[:-1])]), y[own])
                 step += 1
                 for k in self.w:
                     m[k] += 0.1 * (g[k] - m[k])
@@ -129,12 +129,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "d
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch[key], "x": [passages(t).tobytes() for t in present(batch[text])], "y": batch["_label"].astype(float)})
+            yield pd.DataFrame({"id": batch[key], "x": [passages(t).astype(np.float16).tobytes() for t in present(batch[text])], "y": batch["_label"].astype(float)})
 
     rows = docs.select(F.col(key).cast("string").alias(key), text, F.col(key).alias("_id")).join(
         F.broadcast(labelled.withColumnRenamed(key, "_id")), "_id").drop("_id").mapInPandas(describe, "id string, x binary, y double").collect()
     rows.sort(key=lambda r: r["id"])
-    return AttentionModel().fit([np.frombuffer(r["x"], np.float32).reshape(-1, FEATURES) for r in rows], np.array([r["y"] for r in rows]))
+    return AttentionModel().fit([np.frombuffer(r["x"], np.float16).reshape(-1, FEATURES) for r in rows], np.array([r["y"] for r in rows]))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") -> DataFrame:
