@@ -3,7 +3,9 @@
 The load skips every file's first line and binds fields by position. That is
 wrong for files whose header names the columns in another order, and it loses
 the first line of files without a header. The repair reads only those files
-again and replaces only their partitions of the loaded table.
+again and writes their rows beside the loaded ones, with a list of the files.
+Readers take a listed file's rows from the repair and all others from the load, so
+no loaded file is rewritten, and the number of folders doesn't grow with the files.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from tablelearn.sources import lines as LN
 from tablelearn.sources.files import WEATHER_SCHEMA, write_table
 from tablelearn.sources.workspace import new_folder
 
-LOADED_SCHEMA = "line_no BIGINT, " + ", ".join(f"{c} STRING" for c in W.COLUMNS) + ", file_name STRING"
+ROWS_SCHEMA = "file_name STRING, line_no BIGINT, " + ", ".join(f"{c} STRING" for c in W.COLUMNS)
+MISREAD_SCHEMA = "file_name STRING, names ARRAY<STRING>"
 
 
 def wrong_headers(lines: DataFrame) -> DataFrame:
@@ -41,16 +44,23 @@ def reread(lines: DataFrame, wrong: DataFrame) -> DataFrame:
     return rows.select(*KEY, *own)
 
 
-def repair(lines: DataFrame, loaded: str) -> None:
-    """Replace the misread files' partitions of the table at `loaded`, which is partitioned by file_name."""
-    (reread(lines, wrong_headers(lines)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(loaded))
+def repair(lines: DataFrame, table: str) -> None:
+    """Write the list of misread files to `<table>/misread` and their right rows to `<table>/repaired`."""
+    write_table(wrong_headers(lines), f"{table}/misread")
+    write_table(reread(lines, lines.sparkSession.read.schema(MISREAD_SCHEMA).parquet(f"{table}/misread")), f"{table}/repaired")
+
+
+def repaired_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows loaded to `<table>/loaded`, those of misread files replaced by their repaired ones."""
+    read = lambda part, schema: spark.read.schema(schema).parquet(f"{table}/{part}")
+    right = read("loaded", ROWS_SCHEMA).join(read("misread", MISREAD_SCHEMA), "file_name", "left_anti")
+    return right.unionByName(read("repaired", ROWS_SCHEMA)).select(*KEY, *W.COLUMNS)
 
 
 def weather_file_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the weather files, one partition each, repair the misread ones and return the table."""
+    """Load the weather files, repair the misread ones and return the table."""
     lines = weather_lines(spark, folder)
     out = out or new_folder(spark, "weather-repaired")
-    write_table(parse_weather(lines), out, partition_by=["file_name"])
+    write_table(parse_weather(lines), f"{out}/loaded")
     repair(lines, out)
-    return spark.read.schema(LOADED_SCHEMA).parquet(out).select(*KEY, *W.COLUMNS)
+    return repaired_rows(spark, out)

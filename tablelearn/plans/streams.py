@@ -8,11 +8,13 @@ in `tablelearn.streaming.jobs` directly to keep a checkpoint across runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelearn.plans.play_models import fit_play_tree
 from tablelearn.sources import models as persist
 from tablelearn.sources.workspace import new_folder
 from tablelearn.streaming import jobs as J
+from tablelearn.streaming import outages
 
 
 def _work(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -48,7 +50,8 @@ def stream_label_share_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return J.read_label_share_weekly(spark, table)
 
 
-def _saved_play_tree(spark: SparkSession, folder: str) -> str:
+def saved_play_tree(spark: SparkSession, folder: str) -> str:
+    """Fit the play tree, save it to a new folder and return the folder."""
     model_dir = new_folder(spark, "play-tree-model")
     persist.save_model(fit_play_tree(spark, folder).model, model_dir)
     return model_dir
@@ -56,7 +59,7 @@ def _saved_play_tree(spark: SparkSession, folder: str) -> str:
 
 def stream_score_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One current prediction per observation from a saved tree, upserted by obs_id."""
-    model_dir = _saved_play_tree(spark, folder)
+    model_dir = saved_play_tree(spark, folder)
     table, ck = _work(spark, "stream-scores")
     J.score_observations(spark, model_dir, J.table_source(folder, "weather_obs"), table, ck)
     return J.read_scores(spark, table)
@@ -64,7 +67,7 @@ def stream_score_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_running_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station accuracy of a saved tree over labelled current observations."""
-    model_dir = _saved_play_tree(spark, folder)
+    model_dir = saved_play_tree(spark, folder)
     table, ck = _work(spark, "running-accuracy")
     J.running_accuracy(spark, model_dir, J.table_source(folder, "weather_obs"), table, ck)
     return J.read_running_accuracy(spark, table)
@@ -75,3 +78,12 @@ def stream_late_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     table, ck = _work(spark, "late-windows")
     J.late_window_counts(spark, J.table_source(folder, "weather_obs"), table, ck)
     return spark.read.parquet(table)
+
+
+def station_outage_monitor(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
+    """Periods of more than `hours` between two successive observation times of a station."""
+    rows, ck = _work(spark, "station-outages")
+    table = new_folder(spark, "outages")
+    outages.watch_outages(spark, J.table_source(folder, "weather_obs"), rows, table, ck, hours)
+    length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return outages.read_outages(spark, table).withColumn("silent_hours", length / F.lit(float(outages.HOUR)))

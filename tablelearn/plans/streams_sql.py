@@ -18,3 +18,13 @@ l AS (
 SELECT week_start, count(*) AS n, count(*) FILTER (WHERE p = 'yes') AS n_yes,
        count(*) FILTER (WHERE p = 'yes') / count(*) AS share_yes
 FROM l GROUP BY week_start"""
+
+STATION_OUTAGE_MONITOR_SQL = "WITH" + CURRENT_ROWS + """,
+t AS (SELECT DISTINCT station_id, observed_at FROM cur WHERE observed_at IS NOT NULL),
+g AS (
+  SELECT station_id, observed_at AS silent_from,
+         lead(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS silent_until
+  FROM t
+)
+SELECT *, (epoch_us(silent_until) - epoch_us(silent_from)) / 3600000000.0 AS silent_hours
+FROM g WHERE epoch_us(silent_until) - epoch_us(silent_from) > 43200000000"""

@@ -1,15 +1,16 @@
 """Merge the observation feed into a current-state table, one ingestion day at a time.
 
-The target is a batch table (see `sources.batch_table`) with one partition per
-ingestion day, which holds the day's latest delivery per obs_id. The current
-state is, per obs_id, the row with the greatest ingested_at over all days.
+The target is a batch table (see `sources.batch_table`). A run writes the days that
+are over as one partition, named for the first of them, and the last day, which may
+still go on, as its own; each holds its latest delivery per obs_id. The current
+state is, per obs_id, the row with the greatest ingested_at over all partitions.
 
 A run starts at the last applied day and writes it again, because more of it may
-have arrived since; so the feed given to a run must hold the whole of that day.
+have arrived since: its partition is replaced. So the feed given to a run must hold the whole of that day.
 Applying a day twice, one day per run, or many days in one run all give the same
 table. Progress is a marker per run under `_progress`, written after the run's
 data, so a stopped run resumes where it was. `fold_days` rewrites a table that
-has gathered many days as one partition.
+has gathered many runs as one partition.
 """
 
 from __future__ import annotations
@@ -53,12 +54,13 @@ def apply_day_batches(spark: SparkSession, feed: DataFrame, table: str, max_days
         return done
     if max_days is not None:
         rows = rows.where(F.col(DAY).isin([*days, *([done] if done else [])]))
-    # Copies of a hot observation collapse in every task before the shuffle. Rebalancing
-    # by day then gives each day few files, and splits a day that is large.
-    batch = latest_per_key(rows, [DAY, "obs_id"], "ingested_at").withColumn(BT.BATCH, F.col(DAY).cast("string")).drop(DAY)
-    (batch.hint("rebalance", BT.BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BT.BATCH).parquet(table))
     last = days[-1] if days else done
+    part = F.when(F.col(DAY) < F.lit(last), F.lit((done or days[0]).isoformat())).otherwise(F.lit(last.isoformat()))
+    # Copies of a hot observation collapse in every task before the only shuffle. With two
+    # partitions at most, each task writes two files at most, whatever number of days it holds.
+    batch = latest_per_key(rows.withColumn(BT.BATCH, part).drop(DAY), [BT.BATCH, "obs_id"], "ingested_at")
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BT.BATCH).parquet(table))
     _mark(spark, table, last)
     return last
 

@@ -34,6 +34,16 @@ def test_report_agrees_with_the_scored_rows(spark, sf0001, tmp_path):
     assert len({(r["n_read"], r["n_train"]) for a, r in report.items() if a.startswith("play")}) == 1
 
 
+def test_report_parses_the_files_once(spark, sf0001, monkeypatch):
+    parses, given = [], []
+    parse, run = weather_files.parse_weather, weather_files.run_app
+    monkeypatch.setattr(weather_files, "parse_weather", lambda lines: parses.append(1) or parse(lines))
+    monkeypatch.setattr(weather_files, "run_app", lambda parsed, *a, **k: given.append(parsed) or run(parsed, *a, **k))
+    app_report.app_run_report(spark, sf0001)
+    assert len(parses) == 1 and len(given) == 4
+    assert all("from_csv" not in rows._jdf.queryExecution().toString() for rows in given)
+
+
 def test_logistic_weights_vanish_at_the_default_penalty(spark, sf001):
     r = applicants.logistic_coefficients(spark, sf001).first()
     train, _ = applicants.split(applicants.model_rows(applicants.applicants(spark, sf001)))
@@ -108,6 +118,16 @@ def test_file_repair_binds_fields_to_a_reordered_header(spark, tmp_path):
         ("a", 2, *same), ("b", 2, *same), ("b", 3, None, None, None, None, "yes"), ("c", 1, *same)]
 
 
+def test_file_repair_leaves_the_loaded_rows_alone(spark, tmp_path):
+    # Made-up files: one as expected, one without a header.
+    rows = [("a", 1, "temperature,outlook,humidity,windy,play"), ("a", 2, "hot,rain,high,true,no"), ("b", 1, "mild,rain,high,true,no")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "weather_lines.parquet"))
+    out = str(tmp_path / "table")
+    file_repair.weather_file_repair(spark, str(tmp_path), out)
+    files = lambda part: [r[0] for r in spark.read.parquet(f"{out}/{part}").select("file_name").collect()]
+    assert (files("loaded"), files("misread"), files("repaired")) == (["a"], ["b"], ["b"])
+
+
 def test_customer_features_and_probabilities(spark, sf0001):
     scored = customers.customer_reorder_app(spark, sf0001)
     want = duck(sf0001).execute(f"""

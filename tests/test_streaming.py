@@ -15,6 +15,7 @@ from tablelearn.plans import observations, upsert
 from tablelearn.sources import batch_table
 from tablelearn.sources.files import OBS_SCHEMA
 from tablelearn.streaming import jobs as J
+from tablelearn.streaming import outages
 
 SCHEMA = J.OBS_SCHEMA
 
@@ -131,6 +132,15 @@ def test_upsert_one_day_at_a_time_resumes_and_equals_one_go(spark, tmp_path):
     assert [(r[0], r[3]) for r in a] == [(r[0], r[3]) for r in want]
 
 
+def test_upsert_writes_closed_days_together_and_the_last_one_apart(spark, tmp_path):
+    table = str(tmp_path / "state")
+    parts = lambda: sorted(p for p in os.listdir(table) if p.startswith("batch="))
+    upsert.apply_day_batches(spark, spark.createDataFrame(FILE1 + FILE2, SCHEMA), table)
+    assert parts() == ["batch=2026-03-02", "batch=2026-03-03"]
+    upsert.apply_day_batches(spark, spark.createDataFrame(all_rows(), SCHEMA), table)
+    assert parts() == ["batch=2026-03-02", "batch=2026-03-03", "batch=2026-03-09"]  # 3 March holds 5 March, too
+
+
 def test_upsert_takes_rows_that_arrive_later_on_an_applied_day(spark, tmp_path):
     # Made-up feed: the job runs at noon on 3 March and again at night.
     table = str(tmp_path / "state")
@@ -264,3 +274,25 @@ def test_stored_tables_without_rows_can_be_read(spark, tmp_path):
     assert observations.read_clean_observations(spark, str(tmp_path / "clean")).count() == 0
     batch_table.write_batch(none, str(tmp_path / "state"), "2024-01-01")
     assert upsert.current_state(spark, str(tmp_path / "state")).count() == 0
+
+
+def test_late_rows_correct_published_outages(spark, dirs, tmp_path):
+    # Made-up observations of two stations; each tuple is (obs_id, station, observed_at, ingested_at).
+    src, rows, ck = dirs
+    table = str(tmp_path / "outages")
+    row = lambda i, station, seen, sent: (i, station, seen, sent, None, None, None, None, None, None)
+
+    def run(name, new):
+        land(spark, src, name, new)
+        outages.watch_outages(spark, f"{src}/*", rows, table, ck)
+        return sorted((r[0], r[1], r[2]) for r in outages.read_outages(spark, table).collect())
+
+    first = [row(1, 10, ts(2), ts(2)), row(2, 10, ts(4), ts(4)), row(3, 20, ts(2), ts(2)), row(4, 20, ts(2, 12), ts(3)), row(5, 20, None, ts(3))]
+    assert run("f1", first) == [(10, ts(2), ts(4))]  # exactly 12 hours are no outage
+    assert run("f2", [row(6, 10, ts(3), ts(9)), *first]) == [(10, ts(2), ts(3)), (10, ts(3), ts(4))]  # split
+    # Two late rows fill the first outage, and observation 2 turns out to belong to the other station.
+    last = [row(7, 10, ts(2, 12), ts(10)), row(2, 20, ts(4), ts(10))]
+    assert run("f3", last) == [(20, ts(2, 12), ts(4))]
+    assert run("f4", last) == [(20, ts(2, 12), ts(4))]
+    revisions = [r[0] for r in spark.read.parquet(table).select("batch").distinct().collect()]
+    assert sorted(revisions) == [0, 1, 2]  # the fourth run changed nothing
