@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.logistic import fit_logistic
 from tablelearn.llm.texts import in_small_batches, present
+from tablelearn.sources.workspace import materialize
 
 # Labelled documents that the word evidence and the regression learn from, at most (on average, by key hash).
 MAX_LABELLED = 40_000
@@ -248,8 +249,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "
         if toxic or clean:
             yield tallied(toxic, clean)
 
-    counts = sample.mapInPandas(count, "clue string, toxic long, clean long").groupBy("clue").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = materialize(sample.mapInPandas(count, "clue string, toxic long, clean long").groupBy("clue").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "clues")  # read three times
     # Chance: the share of toxic documents, tried once for each clue seen this often.
     totals = counts.filter("clue = ''").first()
     n_toxic, n_clean = (totals["toxic"], totals["clean"]) if totals else (0, 0)
