@@ -180,11 +180,16 @@ class Evidence(dict):
         self.restorer, self.weights, self.words = restorer, weights, words
         self.single = {DOUBLED.sub(r"\1", c) for c in weights}
 
+    def strongest(self, word: str) -> float:
+        """The greatest weight among the word's clues. A beginning longer than the word is the word, which is no further clue."""
+        get = self.weights.get
+        return max([get(f"{word} ", 0.0), *[get(word[:n], 0.0) for n in PREFIXES]])
+
     def weight(self, word: str) -> float:
-        found = max(self.weights.get(c, 0.0) for c in clues(word))
+        found = self.strongest(word)
         # Doubled letters are common, so only words that could be evidence without them are looked at again.
         if not found and DOUBLED.search(word) and not self.single.isdisjoint(clues(DOUBLED.sub(r"\1", word))):
-            found = max(self.weights.get(c, 0.0) for c in clues(self.restorer.undoubled(word)))
+            found = self.strongest(self.restorer.undoubled(word))
         return found
 
     def __missing__(self, written: str) -> float:
