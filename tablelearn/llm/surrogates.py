@@ -2,7 +2,7 @@
 
 Found are e-mail addresses, phone, card and social security numbers, IP
 addresses, and names after a title, with all other mentions of such a name in the
-same document. Each gets a surrogate that follows from a secret and the original
+same document. A full name that a title introduces anywhere is known in all documents. Each gets a surrogate that follows from a secret and the original
 alone, so one person keeps one surrogate in all documents. A phone number keeps its country code and punctuation, a card number
 its first digit and whether its check digit is right, a name its script and
 gender.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.texts import identity
+from tablelearn.llm.texts import identity, small
 from tablelearn.sources.workspace import materialize
 
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|Госпожа|Κυρία"
@@ -34,6 +34,9 @@ LOCAL = r"\p{L}\p{N}_.+%-"
 # A word of a name: Anna, McDonald, O'Brien, but not the s of a genitive.
 WORD = r"\p{Lu}(?=[\p{Lu}'’]*\p{Ll})(?:[\p{L}\p{M}]|['’](?!s(?!\p{L}))(?=\p{L}))++"
 PARTS = rf"(?:\p{{Lu}}\. ?)*+(?:(?:von|van|vom|zu|zur|der|den|ten|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’])*+{WORD}(?:-{WORD})*+"
+# Capitalised words that stand side by side, after a title or not. Those that begin a sentence don't count.
+SIDE_BY_SIDE = (rf"(?<![\p{{L}}\p{{M}}\p{{N}}'’-])(?!(?:{NOT_NAMES})(?![\p{{L}}\p{{M}}'’-]))(?:{TITLE})?+{WORD}"
+                rf"(?:(?: (?:von|van|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el))*+[ -]{WORD})*+")
 PATTERNS = {
     "email": rf"(?<![{LOCAL}])[{LOCAL}]++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
     "name": rf"(?<!\p{{L}}){TITLE}{PARTS}(?: (?!(?:{NOT_NAMES})(?![\p{{L}}\p{{M}}'’-])){PARTS})*+",
@@ -47,9 +50,9 @@ PATTERNS = {
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
 }
 ENTITY = "|".join(PATTERNS[k] for k in ("email", "name", "ip", "card", "phone", "ssn"))
-# What a text must hold to be searched at all.
+# What a text must hold to be searched for names, and for anything else.
 TITLED = rf"{TITLE}\p{{L}}"
-HINT = rf"[@\d]|{TITLED}"
+HINT = r"[@\d]"
 
 SYLLABLES = ("ba", "de", "ki", "lo", "ma", "ne", "ri", "so", "ta", "ve", "li", "mo", "na", "re", "si", "to")
 LATIN, CYRILLIC, GREEK = "abdeiklmnorstuv", "абдеиклмнорстув", "αβδεικλμνορστυφ"
@@ -128,13 +131,24 @@ def _title(entity: Column) -> Column:
     return F.regexp_extract(entity, rf"^{TITLE}(?=[^@]*$)", 0)
 
 
+def _untitled(entity: str | Column) -> Column:
+    entity = F.col(entity) if isinstance(entity, str) else entity
+    return F.substring(entity, F.length(_title(entity)) + 1, F.length(entity))
+
+
 def _words(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit(WORD), F.lit(0))
 
 
+def _later_words(entity: str) -> Column:
+    """The words of a titled name but for the first."""
+    words = _words(_untitled(entity))
+    return F.slice(words, F.lit(2), F.size(words))
+
+
 def _name_atoms(entity: Column) -> Column:
     """The words of a name after a title, marked as surname (s), female or male given name (f, m)."""
-    words = _words(F.substring(entity, F.length(_title(entity)) + 1, F.length(entity)))
+    words = _words(_untitled(entity))
     given = F.when(entity.rlike(rf"^(?:{FEMALE})\b"), F.lit("f:")).when(entity.rlike(rf"^(?:{ACADEMIC})\b"), F.lit("s:")).otherwise(F.lit("m:"))
     surnames = F.size(_words(F.substring_index(entity, " ", -1)))
     return F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - surnames, given).otherwise(F.lit("s:")), w))
@@ -144,15 +158,54 @@ def _is_name(entity: Column) -> Column:
     return entity.rlike(r"^\p{L}[^@]*$")
 
 
+def _without_ordinary(titled: DataFrame, mentions: DataFrame) -> DataFrame:
+    """`titled` (_key, _hash, entity) with `name`: the entity up to the first word that isn't part of a name.
+
+    In "Herr Schmidt Angst", the last word is ordinary if more documents hold it by
+    itself only, with no title or other capitalised word beside it, than after a
+    titled name. The first word after a title always belongs to the name.
+    """
+    later = titled.select("_key", "_hash", "entity", F.explode(_later_words("entity")).alias("word"))
+    named = later.select("_key", "_hash", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("named"))
+    alone = (mentions.groupBy("_key", "_hash", "word").agg(F.min("alone").alias("alone")).filter("alone")
+             .groupBy("word").agg(F.count(F.lit(1)).alias("plain")))
+    ordinary = named.join(alone, "word").filter("plain > named").select("word")
+    ends = later.select("entity", "word").distinct().join(ordinary, "word").groupBy("entity").agg(F.array_join(F.collect_set("word"), "|").alias("ends"))
+    whole = F.concat(F.lit(rf"^({TITLE}{PARTS}.*?)(?: \p{{Ll}}+)* (?:"), F.col("ends"), F.lit(r")(?![\p{L}\p{M}'’]).*$"))
+    return titled.join(ends, "entity", "left").select(
+        "_key", "_hash", F.when(F.col("ends").isNull(), F.col("entity")).otherwise(F.regexp_replace("entity", whole, F.lit("$1"))).alias("name"))
+
+
+def _with_names(rows: DataFrame, text: str) -> DataFrame:
+    """`rows` with _names, the atoms of all names that a document's titles introduce, or other documents' titles if it holds the full name."""
+    found = F.regexp_extract_all(F.when(F.col(text).rlike(TITLED), F.col(text)), F.lit(PATTERNS["name"]), F.lit(0))
+    titled = materialize(rows.select("_key", "_hash", F.explode_outer(found).alias("entity")).filter("entity IS NOT NULL").distinct(), "titled-names")
+    if titled.isEmpty():
+        return rows.withColumn("_names", F.array().cast("array<string>"))
+    # Where any document holds a word that follows another one in a titled name.
+    later = materialize(titled.select(F.explode(_later_words("entity")).alias("word")).distinct(), "name-words")
+    groups = F.transform(F.regexp_extract_all(F.col(text), F.lit(SIDE_BY_SIDE), F.lit(0)), _words)
+    placed = F.flatten(F.transform(groups, lambda g: F.zip_with(g, F.concat(F.array(F.lit(None).cast("string")), g), lambda w, before: F.struct(
+        w.alias("word"), before.alias("before"), (F.size(g) == 1).alias("alone")))))
+    mentions = materialize(rows.select("_key", "_hash", F.explode_outer(placed).alias("m")).select("_key", "_hash", "m.*")
+                           .join(small(later), "word", "left_semi").distinct(), "name-mentions")
+    names = materialize(_without_ordinary(titled, mentions).withColumn("atoms", _name_atoms(F.col("name"))), "known-names")
+    last = lambda i: F.substring(F.element_at("atoms", i), 3, 1_000_000)
+    # Titles may give one full name several readings; the one that tells the gender comes first.
+    full = materialize(names.filter(F.size("atoms") > 1).groupBy(last(-2).alias("before"), last(-1).alias("word")).agg(F.min("atoms").alias("atoms")), "full-names")
+    elsewhere = mentions.join(small(full), ["before", "word"]).select("_key", "_hash", "atoms")
+    known = names.select("_key", "_hash", "atoms").union(elsewhere).groupBy("_key", "_hash").agg(F.array_distinct(F.flatten(F.collect_set("atoms"))).alias("_names"))
+    return rows.join(materialize(known, "names-by-document"), ["_key", "_hash"], "left").withColumn(
+        "_names", F.coalesce("_names", F.array().cast("array<string>")))
+
+
 def _with_entities(rows: DataFrame, text: str) -> DataFrame:
-    """`rows` with what gets surrogates: _names (a document's name atoms), _entities, and the _pattern that finds these."""
-    titled = F.regexp_extract_all(F.when(F.col(text).rlike(TITLED), F.col(text)), F.lit(PATTERNS["name"]), F.lit(0))
-    rows = rows.withColumn("_names", F.coalesce(F.array_distinct(F.flatten(F.transform(titled, _name_atoms))), F.array().cast("array<string>")))
+    """`rows`, which have _names, with _entities, all that gets surrogates, and the _pattern that finds these."""
     # Longer names come first, where one begins like another.
     known = F.array_join(F.sort_array(F.transform("_names", lambda a: F.substring(a, 3, 1_000_000)), asc=False), "|")
     rows = rows.withColumn("_pattern", F.when(F.size("_names") == 0, F.lit(ENTITY)).otherwise(
         F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}\p{N}])(?:"), known, F.lit(r")(?![\p{L}\p{M}\p{N}])"))))
-    return rows.withColumn("_entities", F.regexp_extract_all(F.when(F.col(text).rlike(HINT), F.col(text)), F.col("_pattern"), F.lit(0)))
+    return rows.withColumn("_entities", F.regexp_extract_all(F.when((F.size("_names") > 0) | F.col(text).rlike(HINT), F.col(text)), F.col("_pattern"), F.lit(0)))
 
 
 def _filled(text: Column, pattern: Column, found: Column) -> Column:
@@ -188,7 +241,7 @@ def more_tries(atoms: DataFrame, secret: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with surrogates in `text`, and n_replaced (long). Null and empty texts stay as they are."""
-    rows = _with_entities(identity(docs, key, text), text)
+    rows = _with_entities(_with_names(identity(docs, key, text), text), text)
     others = F.transform(F.filter(F.coalesce("_entities", F.array().cast("array<string>")), lambda e: ~_is_name(e)), lambda e: F.concat(F.lit("=:"), e))
     found = materialize(rows.select("_key", "_hash", F.explode(F.concat("_names", others)).alias("atom")), "personal-data")
     tries = more_tries(found.select("atom").distinct(), secret)
@@ -203,8 +256,9 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     renamed_word = lambda w: F.array_max(F.transform(F.filter("_renamed", lambda r: r["word"] == w), lambda r: F.struct(r["kind"], r["new"])))["new"]
 
     def replaced(e: Column) -> Column:
-        rest = F.substring(e, F.length(_title(e)) + 1, F.length(e))
-        return F.when(_is_name(e), F.concat(_title(e), _filled(rest, F.lit(WORD), F.transform(_words(rest), renamed_word)))).otherwise(new(F.concat(F.lit("=:"), e)))
+        # An ordinary word after a name has no surrogate and stays.
+        new_words = F.transform(_words(_untitled(e)), lambda w: F.coalesce(renamed_word(w), w))
+        return F.when(_is_name(e), F.concat(_title(e), _filled(_untitled(e), F.lit(WORD), new_words))).otherwise(new(F.concat(F.lit("=:"), e)))
 
     results = {text: F.when(F.size("_entities") > 0, _filled(F.col(text), F.col("_pattern"), F.transform("_entities", replaced))).otherwise(F.col(text)),
                "n_replaced": F.coalesce(F.size("_entities"), F.lit(0)).cast("long")}

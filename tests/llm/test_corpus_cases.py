@@ -69,6 +69,22 @@ def test_ordinary_words_and_numbers_stay(spark):
     assert got[1].startswith("Frau Dr. ") and not re.search("Anna|Lopez", got[1]) and "10.0.0.1" not in got[2]
 
 
+def test_nouns_after_a_name_stay_and_full_names_are_known_everywhere(spark):
+    texts = ["Gestern hat Herr Schmidt Angst bekommen. Angst ist menschlich, sagt Schmidt.", "Viele haben Angst davor.", "Ohne Angst lebt es sich besser.",
+             "Mrs Anna Lopez came.", "Later Anna Lopez left, and Lopez slept.", "Lopez and Anna", "Herr Jan Meyer-Voss Angst", "Mit Jan Meyer-Voss reden.", None, "",
+             "Er hat keine Angst.", "Aus lauter Angst blieb sie."]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(4, texts[4])], "doc_id long, text string")
+    found = surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    got = {r["doc_id"]: r["text"] for r in found}
+    noun = re.fullmatch(r"Gestern hat Herr (\w+ik) Angst bekommen\. Angst ist menschlich, sagt (\w+)\.", got[0])
+    assert noun and noun[1] == noun[2] and len(found) == 13
+    assert all(got[i] == texts[i] for i in (1, 2, 5, 8, 9, 10, 11))
+    first = re.fullmatch(r"Mrs (\w+na) (\w+ik) came\.", got[3])
+    assert first and got[4] == f"Later {first[1]} {first[2]} left, and {first[2]} slept."
+    double = re.fullmatch(r"Herr (\w+n) (\w+ik-\w+ik) Angst", got[6])
+    assert double and got[7] == f"Mit {double[1]} {double[2]} reden."
+
+
 def test_a_benchmark_in_blocks_gives_the_same_result(spark):
     rng = random.Random(3)
     words = lambda n: " ".join(f"w{rng.randrange(300)}" for _ in range(n))
