@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tablelearn.operators import learners as L
+from tablelearn.plans import play_models
 from tablelearn.sources import models as persist
 
 FEATURES = ("temperature", "outlook", "humidity", "windy")
@@ -70,6 +71,14 @@ def test_forest_laws(spark):
     assert acc > 0.8
 
 
+def test_forest_rows_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(play_models, "ROWS_PER_TASK", 100)
+    rows = made_up_weather(spark, 1500).coalesce(1).withColumn("side", F.lit("train"))
+    with play_models.prepared(rows) as data, play_models.raw_training_rows(data) as train:
+        sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 110
+
+
 def test_boosting_rejects_three_classes(spark):
     df = made_up_weather(spark).withColumn("play", F.when(F.col("obs_id") % 3 == 0, "maybe").otherwise(F.col("play")))
     with pytest.raises(Exception):
