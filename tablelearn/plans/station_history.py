@@ -27,18 +27,27 @@ COUNTS = ("n", "n_yes", "n_no")
 def known_spans(obs: DataFrame, days: int = DAYS) -> DataFrame:
     """One row per distinct delivery: whether it is its observation's latest one, and its span [start, end) in microseconds.
 
-    A delivery without an observation time has no span.
+    A delivery without an observation time has no span. `own_n`, `own_n_yes` and
+    `own_n_no` say what the observation's own deliveries add to its station's
+    history at its time: of them, at most one is known then.
     """
     made, arrived = F.unix_micros("observed_at"), F.unix_micros("ingested_at")
-    deliveries = obs.select("obs_id", "station_id", "observed_at", made.alias("made"), arrived.alias("arrived"), W.clean("play").alias("play"))
-    by_arrival = Window.partitionBy("obs_id").orderBy("arrived")
-    return (
+    deliveries = obs.select("obs_id", "station_id", made.alias("made"), arrived.alias("arrived"), W.clean("play").alias("play"))
+    own_time = Window.partitionBy("obs_id")
+    by_arrival = own_time.orderBy("arrived")
+    spans = (
         deliveries.dropDuplicates(["obs_id", "arrived"])
         .withColumn("replaced", F.lead("arrived").over(by_arrival))
         .withColumn("latest", F.col("replaced").isNull())
         .withColumn("start", F.when(F.col("made").isNotNull(), F.greatest("arrived", F.col("made") + 1)))
         .withColumn("end", F.when(F.col("made").isNotNull(), F.least("replaced", F.col("made") + days * DAY_US + 1)))
+        .withColumns({"t": F.max(F.when(F.col("latest"), F.col("made"))).over(own_time),
+                      "at_station": F.max(F.when(F.col("latest"), F.col("station_id"))).over(own_time)})
     )
+    known = F.expr("start <= t AND t < end AND station_id = at_station")
+    own = {"n": known, "n_yes": known & (F.col("play") == "yes"), "n_no": known & (F.col("play") == "no")}
+    return spans.withColumns({f"own_{c}": F.max(F.when(own[c], 1).otherwise(0)).over(own_time) for c in COUNTS}).select(
+        "obs_id", "station_id", "made", "play", "latest", "start", "end", *[f"own_{c}" for c in COUNTS])
 
 
 def station_history(obs: DataFrame, days: int = DAYS) -> DataFrame:
@@ -48,43 +57,28 @@ def station_history(obs: DataFrame, days: int = DAYS) -> DataFrame:
     without a station has none.
     """
     spans = materialize(known_spans(obs, days), "known-spans")
-    marks = [F.lit(1).alias("n"), (F.col("play") == "yes").alias("yes"), (F.col("play") == "no").alias("no")]
-    counted = spans.where("start < end AND station_id IS NOT NULL").select("obs_id", "station_id", "start", "end", *marks)
-    as_steps = [F.struct(F.col(at).alias("at"), *[(F.lit(sign) * F.coalesce(F.col(c).cast("long"), F.lit(0))).alias(name)
-                                                  for c, name in zip(("n", "yes", "no"), COUNTS, strict=True)])
+    counted = spans.where("start < end AND station_id IS NOT NULL")
+    marks = {"n": F.lit(True), "n_yes": F.col("play") == "yes", "n_no": F.col("play") == "no"}
+    as_steps = [F.struct(F.col(at).alias("at"), *[F.when(marks[c], sign).otherwise(0).cast("long").alias(c) for c in COUNTS])
                 for at, sign in (("start", 1), ("end", -1))]
-    sums = [F.sum(c).alias(c) for c in COUNTS]
-    steps = counted.select("station_id", F.explode(F.array(*as_steps)).alias("s")).select("station_id", "s.*").groupBy("station_id", "at").agg(*sums)
-    day = F.floor(F.col("at") / DAY_US)
-
-    # What each station's earlier days add up to, at the start of each day with steps or targets.
-    targets = spans.where("latest AND made IS NOT NULL").select("obs_id", "station_id", "observed_at", F.col("made").alias("at"))
-    placed = steps.withColumn("obs_id", F.lit(None).cast("long")).withColumn("observed_at", F.lit(None).cast("timestamp"))
-    placed = placed.unionByName(targets.select("*", *[F.lit(0).cast("long").alias(c) for c in COUNTS])).withColumn("day", day)
-    placed = placed.withColumn("target", F.col("observed_at").isNotNull())
+    steps = (counted.select("station_id", F.explode(F.array(*as_steps)).alias("s"))
+             .select(F.lit(None).cast(spans.schema["obs_id"].dataType).alias("obs_id"), "station_id", F.lit(False).alias("target"), "s.*"))
+    # A target's counts are its own, which are no steps but come off its history.
+    targets = spans.where("latest AND made IS NOT NULL").select(
+        "obs_id", "station_id", F.lit(True).alias("target"), F.col("made").alias("at"), *[F.col(f"own_{c}").cast("long").alias(c) for c in COUNTS])
+    placed = steps.unionByName(targets).withColumn("day", F.floor(F.col("at") / DAY_US))
+    step = {c: F.when(F.col("target"), 0).otherwise(F.col(c)) for c in COUNTS}
+
+    # Each day with steps or targets opens with one step: what the station's earlier days add up to.
     earlier_days = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = (placed.groupBy("station_id", "day").agg(*sums)
-              .select(F.col("station_id").alias("_station"), F.col("day").alias("_day"),
-                      *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_before") for c in COUNTS]))
+    openings = placed.groupBy("station_id", "day").agg(*[F.sum(step[c]).alias(c) for c in COUNTS]).select(
+        "station_id", "day", (F.col("day") * DAY_US).alias("at"), F.lit(False).alias("target"),
+        *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(c) for c in COUNTS])
     so_far = Window.partitionBy("station_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    history = (
-        placed.select("obs_id", "station_id", "observed_at", "day", "target", *[F.sum(c).over(so_far).alias(c) for c in COUNTS]).where("target")
-        .join(before, F.col("station_id").eqNullSafe(F.col("_station")) & (F.col("day") == F.col("_day")))
-    )
-
-    # Of an observation's own deliveries, at most one is known at its time.
-    own_time = Window.partitionBy("obs_id")
-    own = (
-        spans.withColumns({"t": F.max(F.when(F.col("latest"), F.col("made"))).over(own_time),
-                           "at_station": F.max(F.when(F.col("latest"), F.col("station_id"))).over(own_time)})
-        .where("start <= t AND t < end AND station_id = at_station")
-        .select(F.col("obs_id").alias("_own"), F.lit(1).alias("own_n"), (F.col("play") == "yes").cast("int").alias("own_n_yes"),
-                (F.col("play") == "no").cast("int").alias("own_n_no"))
-    )
-    total = {c: F.col(c) + F.col(f"{c}_before") - F.coalesce(F.col(f"own_{c}"), F.lit(0)) for c in COUNTS}
     return (
-        history.join(own, F.col("obs_id") == F.col("_own"), "left")
-        .select("obs_id", "station_id", "observed_at", total["n"].alias("n_prior"), total["n_yes"].alias("n_yes_prior"), total["n_no"].alias("n_no_prior"))
+        placed.unionByName(openings, allowMissingColumns=True)
+        .withColumns({f"{c}_prior": F.sum(step[c]).over(so_far) - F.col(c) for c in COUNTS}).where("target")
+        .select("obs_id", "station_id", F.timestamp_micros("at").alias("observed_at"), *[f"{c}_prior" for c in COUNTS])
         .withColumn("share_yes_prior", F.when(F.col("n_yes_prior") + F.col("n_no_prior") > 0,
                                               F.col("n_yes_prior") / (F.col("n_yes_prior") + F.col("n_no_prior"))))
     )
